@@ -210,3 +210,88 @@ def prefix_sweep(spark: SparkSession, root: str) -> DataFrame:
     sp = split_points(spark, root)
     pos = _positions(rank.variance_order(sp.where(~F.col("is_test")), prep.DESCRIPTORS))
     return spark.createDataFrame(sweep_orders(sp, {METHOD_VARIANCE: pos}), SWEEP_SCHEMA)
+
+
+def split_from(silver: DataFrame) -> DataFrame:
+    """Usable rows of a silver (or raw) assessment frame, split and persisted."""
+    return split.stratified_split(prep.usable(prep.school_points(silver)), 0.25, SEED).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
+def method_sweeps(sp: DataFrame) -> dict[str, DataFrame]:
+    """Per-method sweeps over every prefix of the three orders, one batched fit for all."""
+    spark = sp.sparkSession
+    orders = _feature_orders(spark, sp).select("method", "rank", "pos").collect()
+    by_method: dict[str, list[tuple[int, int]]] = {}
+    for r in orders:
+        by_method.setdefault(r["method"], []).append((r["rank"], r["pos"]))
+    positions = {m: [p for _, p in sorted(v)] for m, v in by_method.items()}
+    rows = sweep_orders(sp, positions)
+    return {
+        m: spark.createDataFrame([r for r in rows if r[0] == m], SWEEP_SCHEMA)
+        for m in (METHOD_RANDOM, METHOD_VARIANCE, METHOD_FOREST)
+    }
+
+
+def union_frames(frames: list[DataFrame]) -> DataFrame:
+    """Stack result frames by column name, keeping every row."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+GOLD_SELECTION = "gold_selection"
+
+
+def compare_selection(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    """Silver table, one split, three orders, 72 fits; stored as the gold selection table."""
+    from winnow.plans import ingest
+    from winnow.sources.tables import overwrite_table
+
+    silver = ingest.ingest_school_scores(spark, root, namespace)
+    sp = split_from(silver)
+    stacked = union_frames(list(method_sweeps(sp).values()))
+    gold = stacked.select("n_features", "accuracy", "f1", "time_s", "method")
+    return overwrite_table(gold, namespace, GOLD_SELECTION)
+
+
+def union_methods(spark: SparkSession, root: str) -> DataFrame:
+    """The per-method sweeps stacked, duplicates kept."""
+    return union_frames(list(method_sweeps(split_points(spark, root)).values())).select(
+        "method", "n_features", "accuracy", "f1", "time_s"
+    )
+
+
+def best_of(gold: DataFrame) -> DataFrame:
+    """Per method, the row with the largest f1, fewest features on ties."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("method").orderBy(F.desc("f1"), F.asc("n_features"))
+    return (
+        gold.withColumn("_r", F.row_number().over(w))
+        .where(F.col("_r") == 1)
+        .select("method", "n_features", "f1", "accuracy", "time_s")
+    )
+
+
+def curves_of(gold: DataFrame) -> DataFrame:
+    """Two rows per gold row: metric 'f1' and metric 'time_s'."""
+    return gold.select(
+        "method", "n_features",
+        F.explode(
+            F.array(
+                F.struct(F.lit("f1").alias("metric"), F.col("f1").cast("double").alias("value")),
+                F.struct(F.lit("time_s").alias("metric"), F.col("time_s").cast("double").alias("value")),
+            )
+        ).alias("m"),
+    ).select("method", "n_features", "m.metric", "m.value")
+
+
+def best_per_method(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    return best_of(compare_selection(spark, root, namespace))
+
+
+def selection_curves(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    return curves_of(compare_selection(spark, root, namespace))
