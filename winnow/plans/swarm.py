@@ -52,8 +52,13 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def split_from(df: DataFrame) -> DataFrame:
     """Usable snapshots with is_test from the seeded stratified 75/25 split, persisted."""
-    pts = prep.usable(points_from(df))
-    return split.stratified_split(pts, 0.25, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    # The usable rows are read several times by the split (class counts, bucket counts,
+    # ranking), so they are assembled once and kept until the split itself is stored.
+    pts = prep.usable(points_from(df)).persist(StorageLevel.MEMORY_AND_DISK)
+    sp = split.stratified_split(pts, 0.25, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    sp.count()
+    pts.unpersist()
+    return sp
 
 
 def split_points(spark: SparkSession, root: str) -> DataFrame:

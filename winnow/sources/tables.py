@@ -61,6 +61,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("multiLine", True)
         .option("escape", '"')
         .option("nanValue", "NaN")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )

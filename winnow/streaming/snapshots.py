@@ -46,6 +46,7 @@ def ingest_snapshots(
         .toTable(qualified(namespace, table))
     )
     query.awaitTermination()
+    spark.catalog.refreshTable(qualified(namespace, table))
     return spark.table(qualified(namespace, table))
 
 
@@ -79,6 +80,7 @@ def running_class_counts(
         .start()
     )
     query.awaitTermination()
+    spark.catalog.refreshTable(name)
     return shares(spark.table(name))
 
 
