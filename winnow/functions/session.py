@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -24,3 +26,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         configured = tempfile.mkdtemp(prefix="winnow-checkpoints-")
     sc.setCheckpointDir(configured)
     return configured
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and return it read back.
+
+    Cuts the lineage, so a lost executor costs a reread and not a recomputation. The result
+    carries no partitioning or order, which leaves adaptive execution free to split skewed
+    partitions in later joins.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a stored, narrow table for a broadcast join when it has at most ``max_rows`` rows.
+
+    A larger table is returned as it is, and Spark joins it by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df
