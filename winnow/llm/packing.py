@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -161,18 +161,14 @@ def pack_documents(
         columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []
         for batch in batches:
-            for doc_id, text in zip(batch["id"].astype(object), batch["text"]):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4")
-                rows += packer.add(None if pd.isna(doc_id) else doc_id, ids)
+            for doc_id, text in zip(batch["id"], batch["text"]):
+                rows += packer.add(doc_id, np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4"))
                 if len(rows) >= 4096:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
         yield pd.DataFrame(rows + packer.finish(), columns=columns)
 
-    named = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return named.mapInPandas(pack, f"id {id_type}, {PIECE_SCHEMA}").withColumnRenamed("id", id_col)
-
-
-def checksum(ids: Column) -> Column:
-    """CRC-32 of a piece's packed ids."""
-    return F.crc32(ids)
+    # Ids travel as text, since pandas would turn a column of whole numbers and nulls into floats.
+    named = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+    pieces = named.mapInPandas(pack, f"id string, {PIECE_SCHEMA}")
+    return pieces.withColumn("id", F.col("id").cast(id_type)).withColumnRenamed("id", id_col)

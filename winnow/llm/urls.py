@@ -55,7 +55,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     A rule is (verdict, host, path). It fits the host and all its subdomains where the path
     starts with the rule's.
     """
-    fits = F.lit(None)
+    fits = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, rule_host, rule_path in sorted(rules, key=lambda r: len(r[1] + r[2])):
         under = (host == rule_host) | host.endswith(f".{rule_host}")
         value = F.struct(F.lit(rule_host + rule_path).alias("rule"), F.lit(verdict).alias("verdict"))

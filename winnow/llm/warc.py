@@ -120,17 +120,17 @@ def write_warc(
     digest = F.when(size >= min_revisit_bytes, F.sha1(F.encode("html", "UTF-8"))).otherwise(
         F.concat(F.lit("small "), F.xxhash64("key", "url"))
     )
-    bounds = _bounds(rows.select("key"), shards)
+    bounds = _bounds(rows.select("key").where("key is not null"), shards)
 
     @F.pandas_udf("int")
     def shard_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(bounds, keys.fillna(0).to_numpy(np.int64), side="right"))
+        return pd.Series(np.searchsorted(bounds, keys.to_numpy(np.int64), side="right"))
 
     marked = (
         rows.withColumn("digest", digest)
         .join(broadcast_if_small(holders, MAX_BROADCAST_ROWS), "digest", "left")
         .withColumn("revisit", F.coalesce(F.col("holder") != F.coalesce("key", F.lit(-1)), F.lit(False)))
-        .withColumn("shard", shard_of("key"))
+        .withColumn("shard", shard_of(F.coalesce("key", F.lit(0))))
         .drop("digest")
     )
     attempt_root = f"{path.rstrip('/')}/_temporary"
@@ -172,6 +172,8 @@ def write_warc(
             yield batch[["file", "records", "bytes"]]
 
     ordered = marked.repartitionByRange(shards, "shard").sortWithinPartitions("shard", "key", "url", "html")
+    # Keys travel as text, since pandas would turn a column of whole numbers and nulls into floats.
+    ordered = ordered.withColumns({c: F.col(c).cast("string") for c in ("key", "holder")})
     written = stored(ordered.mapInPandas(write, "file string, written string, records long, bytes long"), "warc-files")
     manifest = written.repartition(max(1, shards // 64)).mapInPandas(commit, "file string, records long, bytes long")
     manifest.write.parquet(f"{path.rstrip('/')}/_manifest")
@@ -236,6 +238,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True) -> DataFram
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=columns)
-    return frame.astype({"page_key": "Int64", "refers_to": "Int64"})
+    values = dict(zip(columns, zip(*rows))) if rows else dict.fromkeys(columns, ())
+    whole = {c: pd.array(values[c], dtype="Int64") for c in ("page_key", "refers_to")}
+    return pd.DataFrame({c: whole.get(c, values[c]) for c in columns})
 
