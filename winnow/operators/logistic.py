@@ -4,13 +4,13 @@ The model minimises ``0.5 * |w|^2 + sum_i s_i * log(1 + exp(-t_i (w . x_i + b)))
 intercept unpenalised, ``t_i = +1`` for label 1 and ``-1`` for label 0, and ``s_i`` the class
 weight. The objective is strictly convex, so the optimum is unique.
 
-Narrow subsets are fitted together by damped Newton: each step is one Spark job in which
-every task reduces its rows to the loss, gradient and Hessian of every model (vectorised
-NumPy over Arrow batches), Spark sums those partial results per entry, and the driver
-solves the small systems. Only ``sum (k+1)^2`` numbers per task cross the shuffle, whatever
-the row count. Subsets wider than ``newton_max_dim`` go to Spark ML's L-BFGS solver, whose
-per-step reduction is a gradient of the model's width, with the same objective
-(``regParam = 1 / sum s_i`` and no standardisation of the penalty).
+All subsets are fitted together by damped Newton: each step is one Spark job in which every
+task reduces its rows to the loss, gradient and Hessian of every model (vectorised NumPy over
+Arrow batches), the tasks' sums are added with bounded fan-in, and the driver solves the
+systems. Only ``sum (k+1)^2`` numbers per task cross the shuffle, whatever the row count.
+
+Each model has its own timer. It runs while a task works on that model and while the driver
+solves its system, so models that share a job do not share their times.
 """
 
 from __future__ import annotations
@@ -25,9 +25,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnow.functions.session import stored
 from winnow.operators.prep import select_positions
+from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
 
-_ROWS_PER_FIT_TASK = 200_000
+_BYTES_PER_FIT_TASK = 128 << 20
 
 
 def balanced_weights(train: DataFrame) -> dict[int, tuple[int, float]]:
@@ -46,18 +48,18 @@ def weight_column(weights: dict[int, float], label: str = "label") -> Column:
 
 
 def _fit_frame(train: DataFrame, weights: dict[int, float], n_rows: int, features: str) -> DataFrame:
-    """Minimal fit input, coalesced so that per-task partial sums stay few, then persisted."""
-    spark = train.sparkSession
-    data = train.select(
-        F.col(features).alias("features"),
-        F.col("label").cast("double").alias("label"),
-        weight_column(weights).alias("w"),
+    """Packed fit input, stored so that every pass starts from a short plan, then persisted."""
+    data = stored(
+        train.select(
+            F.col(features).alias("features"),
+            F.col("label").cast("double").alias("label"),
+            weight_column(weights).alias("w"),
+        ),
+        "fit-rows",
     )
-    parts = data.rdd.getNumPartitions()
-    target = max(1, min(parts, 2 * spark.sparkContext.defaultParallelism, math.ceil(n_rows / _ROWS_PER_FIT_TASK)))
-    if target < parts:
-        data = data.coalesce(target)
-    return data.persist(StorageLevel.MEMORY_AND_DISK)
+    width = len(data.first()["features"]) if n_rows else 1
+    tasks = max(1, math.ceil(8 * width * n_rows / _BYTES_PER_FIT_TASK))
+    return data.coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _design(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,113 +74,78 @@ def _sigmoid(m: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * m))
 
 
-def _newton_partials(models: list[tuple[int, np.ndarray, np.ndarray]]):
-    """mapInArrow body: per task, emit (model, idx, value) for loss, gradient and Hessian."""
+def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]]):
+    """mapInArrow body: a task's seconds, loss, gradient and Hessian of each model, end to end."""
 
     def run(batches):
-        acc = {mid: np.zeros(1 + len(c) + len(c) ** 2) for mid, _, c in models}
+        acc = [np.zeros(2 + len(c) + len(c) ** 2) for _, c in models]
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x, y, w = _design(batch)
             ones = np.ones((x.shape[0], 1))
-            for mid, pos, c in models:
+            for (pos, c), out in zip(models, acc):
+                start = time.perf_counter()
                 a = np.hstack([ones, x[:, pos]])
                 m = a @ c
                 p = _sigmoid(m)
                 k = len(c)
-                out = acc[mid]
-                out[0] += float(np.sum(w * np.logaddexp(0.0, -(2.0 * y - 1.0) * m)))
-                out[1 : 1 + k] += a.T @ (w * (p - y))
-                out[1 + k :] += ((a * (w * p * (1.0 - p))[:, None]).T @ a).ravel()
-        mids, idxs, vals = [], [], []
-        for mid, arr in acc.items():
-            mids.append(np.full(len(arr), mid, dtype=np.int32))
-            idxs.append(np.arange(len(arr), dtype=np.int32))
-            vals.append(arr)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(mids)), pa.array(np.concatenate(idxs)), pa.array(np.concatenate(vals))],
-            names=["model", "idx", "value"],
-        )
+                out[1] += float(np.sum(w * np.logaddexp(0.0, -(2.0 * y - 1.0) * m)))
+                out[2 : 2 + k] += a.T @ (w * (p - y))
+                out[2 + k :] += ((a * (w * p * (1.0 - p))[:, None]).T @ a).ravel()
+                out[0] += time.perf_counter() - start
+        yield from partial_rows(np.concatenate(acc))
 
     return run
 
 
-def _newton_pass(data: DataFrame, models: list[tuple[int, np.ndarray, np.ndarray]]) -> dict[int, np.ndarray]:
-    rows = (
-        data.mapInArrow(_newton_partials(models), "model int, idx int, value double")
-        .groupBy("model", "idx")
-        .agg(F.sum("value").alias("value"))
-        .collect()
-    )
-    out = {mid: np.zeros(1 + len(c) + len(c) ** 2) for mid, _, c in models}
-    for r in rows:
-        out[r["model"]][r["idx"]] = r["value"]
-    return out
-
-
-def _newton_fit(data: DataFrame, subsets: dict[int, np.ndarray], max_iter: int) -> dict[int, np.ndarray]:
-    """Damped Newton with step halving, all models advancing in the same Spark job."""
-    state = {}
-    for mid, pos in subsets.items():
-        k = len(pos) + 1
-        state[mid] = {"c": None, "try": np.zeros(k), "f": math.inf, "g": None, "H": None, "d": None, "t": 1.0}
-    active = set(state)
+def _newton_pass(data: DataFrame, models: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    total = summed(data.mapInArrow(_newton_partials(models), PARTIAL_SCHEMA), data.rdd.getNumPartitions())
+    return np.split(total, np.cumsum([2 + len(c) + len(c) ** 2 for _, c in models])[:-1])
+
+
+def _newton_fit(
+    data: DataFrame, subsets: dict[int, np.ndarray], max_iter: int
+) -> tuple[dict[int, np.ndarray], dict[int, float]]:
+    """Damped Newton with step halving, all models advancing in the same Spark job.
+
+    Returns each model's coefficients and the seconds that its own work took.
+    """
+    state = {m: {"try": np.zeros(len(pos) + 1), "c": None, "f": math.inf, "t": 1.0} for m, pos in subsets.items()}
+    seconds = dict.fromkeys(subsets, 0.0)
+    active = sorted(state)
     for _ in range(max_iter):
         if not active:
             break
-        sums = _newton_pass(data, [(m, subsets[m], state[m]["try"]) for m in sorted(active)])
-        for mid in list(active):
-            st = state[mid]
-            c = st["try"]
-            k = len(c)
-            arr = sums[mid]
-            reg = np.concatenate([[0.0], c[1:]])
-            f = arr[0] + 0.5 * float(c[1:] @ c[1:])
-            g = arr[1 : 1 + k] + reg
-            h = arr[1 + k :].reshape(k, k) + np.diag(np.concatenate([[0.0], np.ones(k - 1)]))
-            if st["c"] is None or f <= st["f"] + 1e-12 * abs(st["f"]):
-                st.update(c=c, f=f, g=g, H=h, t=1.0)
-                try:
-                    d = np.linalg.solve(h, -g)
-                except np.linalg.LinAlgError:
-                    d = np.linalg.lstsq(h, -g, rcond=None)[0]
-                dec = float(-g @ d)
-                if dec <= 1e-20 * max(1.0, abs(f)) or np.max(np.abs(d)) <= 1e-11 * max(1.0, np.max(np.abs(c))):
-                    active.discard(mid)
-                    continue
-                st["d"] = d
-                st["try"] = c + d
-            else:
-                st["t"] *= 0.5
-                if st["t"] < 1e-12:
-                    active.discard(mid)
-                    continue
-                st["try"] = st["c"] + st["t"] * st["d"]
-    return {mid: st["c"] for mid, st in state.items()}
-
-
-def _mllib_fit(data: DataFrame, pos: np.ndarray, sum_w: float, max_iter: int) -> np.ndarray:
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.functions import array_to_vector
-
-    frame = data.select(
-        array_to_vector(select_positions("features", list(pos))).alias("fv"), "label", "w"
-    )
-    lr = LogisticRegression(
-        featuresCol="fv",
-        labelCol="label",
-        weightCol="w",
-        regParam=1.0 / sum_w,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        family="binomial",
-        maxIter=max_iter,
-        tol=1e-12,
-    )
-    model = lr.fit(frame)
-    return np.concatenate([[model.intercept], model.coefficients.toArray()])
+        sums = _newton_pass(data, [(subsets[m], state[m]["try"]) for m in active])
+        for mid, arr in zip(list(active), sums):
+            start = time.perf_counter()
+            if _advance(state[mid], arr):
+                active.remove(mid)
+            seconds[mid] += arr[0] + time.perf_counter() - start
+    return {mid: st["try"] if st["c"] is None else st["c"] for mid, st in state.items()}, seconds
+
+
+def _advance(st: dict, arr: np.ndarray) -> bool:
+    """Take the sums at the point tried, and choose the next one; true at the optimum."""
+    c = st["try"]
+    k = len(c)
+    f = arr[1] + 0.5 * float(c[1:] @ c[1:])
+    if st["c"] is not None and f > st["f"] + 1e-12 * abs(st["f"]):
+        st["t"] *= 0.5
+        st["try"] = st["c"] + st["t"] * st["d"]
+        return st["t"] < 1e-12
+    g = arr[2 : 2 + k] + np.concatenate([[0.0], c[1:]])
+    h = arr[2 + k :].reshape(k, k) + np.diag(np.concatenate([[0.0], np.ones(k - 1)]))
+    try:
+        d = np.linalg.solve(h, -g)
+    except np.linalg.LinAlgError:
+        d = np.linalg.lstsq(h, -g, rcond=None)[0]
+    done = float(-g @ d) <= 1e-14 * max(1.0, abs(f))
+    # So near the optimum the last step needs no check.
+    st.update(c=c + d if done else c, f=f, d=d, t=1.0)
+    st["try"] = c + d
+    return done
 
 
 def fit_logistic(
@@ -186,7 +153,6 @@ def fit_logistic(
     subsets: dict[Hashable, list[int]],
     weights: dict[int, float] | None = None,
     max_iter: int = 10_000,
-    newton_max_dim: int = 256,
     features: str = "features",
 ) -> dict[Hashable, np.ndarray]:
     """Fit one model per named subset of feature positions; returns [intercept, w...] per subset.
@@ -194,25 +160,18 @@ def fit_logistic(
     ``train`` holds (features array, label) rows; ``weights`` maps label to class weight
     (balanced when omitted).
     """
-    if weights is None:
-        bw = balanced_weights(train)
-        weights = {k: w for k, (_, w) in bw.items()}
-        n_rows = sum(n for n, _ in bw.values())
-        sum_w = sum(n * w for n, w in bw.values())
-    else:
-        counts = {r["label"]: r["n"] for r in train.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-        n_rows = sum(counts.values())
-        sum_w = sum(counts[k] * weights[k] for k in counts)
-    data = _fit_frame(train, weights, n_rows, features)
+    return _timed_fit(train, subsets, weights, max_iter, features)[0]
+
+
+def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]:
+    """Coefficients and seconds of each subset's model."""
+    bw = balanced_weights(train)
+    weights = weights or {k: w for k, (_, w) in bw.items()}
+    data = _fit_frame(train, weights, sum(n for n, _ in bw.values()), features)
     try:
         keys = list(subsets)
-        pos = {i: np.asarray(subsets[k], dtype=np.int64) for i, k in enumerate(keys)}
-        small = {i: p for i, p in pos.items() if len(p) <= newton_max_dim}
-        coef = _newton_fit(data, small, max_iter) if small else {}
-        for i, p in pos.items():
-            if i not in small:
-                coef[i] = _mllib_fit(data, p, sum_w, max_iter)
-        return {keys[i]: coef[i] for i in pos}
+        coef, seconds = _newton_fit(data, {i: np.asarray(subsets[k], dtype=np.int64) for i, k in enumerate(keys)}, max_iter)
+        return {k: coef[i] for i, k in enumerate(keys)}, {k: seconds[i] for i, k in enumerate(keys)}
     finally:
         data.unpersist()
 
@@ -234,24 +193,21 @@ def predict(df: DataFrame, coef: np.ndarray, positions: list[int], features: str
 
 def _confusion_partials(models: list[tuple[int, np.ndarray, np.ndarray]]):
     def run(batches):
-        acc = {mid: np.zeros(4, dtype=np.int64) for mid, _, _ in models}
+        acc = {mid: np.zeros(5) for mid, _, _ in models}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x, y, _ = _design(batch)
+            actual = y > 0.5
             for mid, pos, c in models:
+                start = time.perf_counter()
                 pred = (c[0] + x[:, pos] @ c[1:]) > 0
-                actual = y > 0.5
-                acc[mid] += [
-                    int(np.sum(pred & actual)),
-                    int(np.sum(pred & ~actual)),
-                    int(np.sum(~pred & actual)),
-                    int(np.sum(~pred & ~actual)),
-                ]
-        mids = list(acc)
+                hits = [np.sum(pred & actual), np.sum(pred & ~actual), np.sum(~pred & actual), np.sum(~pred & ~actual)]
+                acc[mid] += [*hits, time.perf_counter() - start]
+        counts = [pa.array([int(a[j]) for a in acc.values()], pa.int64()) for j in range(4)]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(mids, pa.int32())] + [pa.array([int(acc[m][j]) for m in mids], pa.int64()) for j in range(4)],
-            names=["model", "tp", "fp", "fn", "tn"],
+            [pa.array(list(acc), pa.int32()), *counts, pa.array([a[4] for a in acc.values()], pa.float64())],
+            names=["model", "tp", "fp", "fn", "tn", "seconds"],
         )
 
     return run
@@ -259,21 +215,20 @@ def _confusion_partials(models: list[tuple[int, np.ndarray, np.ndarray]]):
 
 def confusion_many(
     test: DataFrame, models: dict[Hashable, tuple[list[int], np.ndarray]], features: str = "features"
-) -> dict[Hashable, tuple[int, int, int, int]]:
-    """(tp, fp, fn, tn) of class 1 for every model in one pass over the test rows."""
+) -> dict[Hashable, tuple[int, int, int, int, float]]:
+    """(tp, fp, fn, tn) of class 1 and the seconds of its predictions, for every model in one pass."""
     keys = list(models)
     spec = [(i, np.asarray(models[k][0], dtype=np.int64), np.asarray(models[k][1])) for i, k in enumerate(keys)]
     data = test.select(F.col(features).alias("features"), F.col("label").cast("double").alias("label"), F.lit(1.0).alias("w"))
+    columns = ("tp", "fp", "fn", "tn", "seconds")
     rows = (
-        data.mapInArrow(_confusion_partials(spec), "model int, tp long, fp long, fn long, tn long")
+        data.mapInArrow(_confusion_partials(spec), "model int, tp long, fp long, fn long, tn long, seconds double")
         .groupBy("model")
-        .agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn", "tn")])
+        .agg(*[F.sum(c).alias(c) for c in columns])
         .collect()
     )
-    out = {k: (0, 0, 0, 0) for k in keys}
-    for r in rows:
-        out[keys[r["model"]]] = (r["tp"], r["fp"], r["fn"], r["tn"])
-    return out
+    found = {keys[r["model"]]: tuple(r[c] for c in columns) for r in rows}
+    return {k: found.get(k, (0, 0, 0, 0, 0.0)) for k in keys}
 
 
 def scores(tp: int, fp: int, fn: int, tn: int) -> dict[str, float]:
@@ -295,22 +250,12 @@ def sweep(
 ) -> dict[Hashable, dict[str, float]]:
     """Fit every subset on train rows and score it on test rows.
 
-    ``time_s`` is the wall time of the shared fit and scoring jobs, apportioned to each model
-    by its share of the per-row work, (k + 1)^2.
+    ``time_s`` is the time that this model's own fit and predictions took, as measured by its
+    timer in the tasks and on the driver, without Spark's scheduling.
     """
-    start = time.perf_counter()
-    train = split.where(~F.col("is_test"))
-    test = split.where(F.col("is_test"))
-    coef = fit_logistic(train, subsets, max_iter=max_iter, features=features)
-    conf = confusion_many(test, {k: (subsets[k], coef[k]) for k in subsets}, features)
-    elapsed = time.perf_counter() - start
-    cost = {k: (len(p) + 1) ** 2 for k, p in subsets.items()}
-    total = sum(cost.values())
-    out = {}
-    for k in subsets:
-        s = scores(*conf[k])
-        s["time_s"] = elapsed * cost[k] / total
-        s["confusion"] = conf[k]
-        s["coef"] = coef[k]
-        out[k] = s
-    return out
+    coef, seconds = _timed_fit(split.where(~F.col("is_test")), subsets, None, max_iter, features)
+    conf = confusion_many(split.where(F.col("is_test")), {k: (subsets[k], coef[k]) for k in subsets}, features)
+    return {
+        k: scores(*conf[k][:4]) | {"time_s": float(seconds[k] + conf[k][4]), "confusion": conf[k][:4], "coef": coef[k]}
+        for k in subsets
+    }

@@ -2,10 +2,9 @@
 
 The shared input of the linear projections is the population covariance of the training
 rows. It is built by one distributed pass: every task folds its Arrow batches into a
-count, a column sum and ``XᵀX`` (NumPy), emits them as a few blocks of matrix rows, and
-Spark sums the blocks per key. The shuffle carries at most one d × d partial per task,
-whatever the row count; the driver receives the d × d result (46 MB at d = 2,400), which
-is model-sized state.
+count, a column sum and ``XᵀX`` (NumPy), and the tasks' sums are added with bounded fan-in.
+The shuffle carries at most one d × d partial per task, whatever the row count; the driver
+receives the d × d result (46 MB at d = 2,400), which is model-sized state.
 
 Fitted projections are applied to every row in ``mapInArrow`` with the d × k matrix shipped
 once per executor as a broadcast variable, so rows never leave their partitions.
@@ -25,8 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of the d x d partial emitted per record by the covariance pass.
-_BLOCK_ROWS = 64
+from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
 
 # Largest training side of exact kernel PCA: the driver holds the n x n kernel and
 # executors hold the standardised train rows (n * d doubles).
@@ -54,28 +52,12 @@ def _moment_partials(d: int, shift_bc):
             n += x.shape[0]
             s += x.sum(axis=0)
             g += x.T @ x
-        if n == 0:
-            return
-        keys = [-1]
-        vals = [np.concatenate([[float(n)], s])]
-        for start in range(0, d, _BLOCK_ROWS):
-            keys.append(start)
-            vals.append(g[start : start + _BLOCK_ROWS].ravel())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int32()), pa.array(vals, pa.list_(pa.float64()))],
-            names=["block", "values"],
-        )
+        if n:
+            yield from partial_rows(np.concatenate([[float(n)], s, g.ravel()]))
 
     return run
 
 
-def _sum_blocks(pdf):
-    import pandas as pd
-
-    total = np.sum(np.stack(pdf["values"].to_numpy()), axis=0)
-    return pd.DataFrame({"block": [int(pdf["block"].iloc[0])], "values": [total]})
-
-
 @dataclass(frozen=True)
 class Moments:
     """Row count, mean and population covariance of a set of feature rows."""
@@ -95,19 +77,15 @@ def moments(rows: DataFrame, d: int, shift: np.ndarray | None = None, features:
     shift = np.zeros(d) if shift is None else np.asarray(shift, dtype=np.float64)
     shift_bc = spark.sparkContext.broadcast(shift)
     try:
-        parts = rows.select(F.col(features).alias("features")).mapInArrow(
-            _moment_partials(d, shift_bc), "block int, values array<double>"
-        )
-        summed = parts.groupBy("block").applyInPandas(_sum_blocks, "block int, values array<double>")
-        blocks = {r["block"]: np.asarray(r["values"]) for r in summed.collect()}
+        given = rows.select(F.col(features).alias("features"))
+        total = summed(given.mapInArrow(_moment_partials(d, shift_bc), PARTIAL_SCHEMA), given.rdd.getNumPartitions())
     finally:
         shift_bc.unpersist()
-    if -1 not in blocks:
+    if not len(total):
         raise ValueError("no rows to fit on")
-    head = blocks.pop(-1)
-    n = int(round(head[0]))
-    mu = head[1:] / n
-    g = np.concatenate([blocks[k].reshape(-1, d) for k in sorted(blocks)], axis=0)
+    n = int(round(total[0]))
+    mu = total[1 : d + 1] / n
+    g = total[d + 1 :].reshape(d, d)
     cov = g / n - np.outer(mu, mu)
     cov = 0.5 * (cov + cov.T)
     return Moments(n, mu + shift, cov)

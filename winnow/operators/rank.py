@@ -13,6 +13,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnow.functions.session import stored
+from winnow.operators.split import first_by_hash
+
+FOREST_PARTITIONS = 8
 ORDER_SCHEMA = "rank int, pos int, feature string, score double"
 
 
@@ -22,10 +26,16 @@ def _order_frame(spark: SparkSession, names: list[str], scores: list[float | Non
     return spark.createDataFrame(rows, ORDER_SCHEMA)
 
 
+def random_positions(names: list[str], seed: int = 42) -> list[int]:
+    """Positions sorted by lower-case hex MD5 of '<seed>:<name>', ties by position."""
+    digest = [hashlib.md5(f"{seed}:{n}".encode()).hexdigest() for n in names]
+    return sorted(range(len(names)), key=lambda p: (digest[p], p))
+
+
 def random_order(spark: SparkSession, names: list[str], seed: int = 42) -> DataFrame:
     """Names sorted by lower-case hex MD5 of '<seed>:<name>', ties by position; score is null."""
-    digest = [hashlib.md5(f"{seed}:{n}".encode()).hexdigest() for n in names]
-    return _order_frame(spark, names, [None] * len(names), lambda p: (digest[p], p))
+    place = {p: i for i, p in enumerate(random_positions(names, seed))}
+    return _order_frame(spark, names, [None] * len(names), place.get)
 
 
 def variance_scores(train: DataFrame, features: str = "features") -> list[float]:
@@ -58,19 +68,24 @@ def forest_order(
     seed: int = 42,
     max_depth: int = 30,
     max_bins: int = 1024,
+    max_rows: int = 200_000,
     features: str = "features",
 ) -> DataFrame:
     """Features by mean impurity decrease of a class-weighted random forest, normalised to sum 1.
 
     Trees are grown by Spark ML on the cluster; depth is capped at Spark's maximum of 30
     and thresholds come from up to ``max_bins`` candidate splits per feature. Each split
-    considers floor(sqrt(d)) features.
+    considers floor(sqrt(d)) features. The forest is fitted on the first ``max_rows`` rows in
+    a seeded hash order, dealt to a fixed number of partitions and sorted there: bootstrap
+    draws depend on a row's place, so only this makes the order repeatable.
     """
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import array_to_vector
 
     wmap = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w)))])
-    data = train.select(
+    rows = first_by_hash(train, max_rows, f"{seed}:forest:").select("id", features, "label")
+    placed = stored(rows, "forest-rows").repartition(FOREST_PARTITIONS, "id").sortWithinPartitions("id")
+    data = placed.select(
         array_to_vector(features).alias("fv"),
         F.col("label").cast("double").alias("y"),
         wmap[F.col("label")].alias("w"),

@@ -1,11 +1,10 @@
 """Repeatable exact splits and samples by seeded hash rank.
 
 A row's place is decided by ``md5('<seed>:<id>')``, so the result is a fixed function of the
-seed and the ids, whatever the partitioning or the row order. Quotas are exact. To rank rows
-without a window over a whole class (one task per class), rows are counted per
-(label, hash prefix) bucket; the bucket table is small by construction (at most
-``classes * 16**prefix_len`` rows), so running offsets are computed on it and broadcast, and
-rows are ranked only within their bucket.
+seed and the ids, whatever the partitioning or the row order. Quotas are exact: the chosen
+rows of a stratum are those up to a cut-off (hash, id). To find it, rows are counted per
+hash prefix, and only the ids of the prefix that holds the quota's last row are ranked. Each
+row is then compared with its cut-off where it lies, so wide rows are never shuffled.
 """
 
 from __future__ import annotations
@@ -13,21 +12,21 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Aim for about this many rows per hash bucket when ranking.
-_ROWS_PER_BUCKET = 1_000_000
+# Aim for about this many rows per hash prefix; the ids of one are ranked together.
+_ROWS_PER_BUCKET = 100_000
 
 
 def _prefix_len(n: int) -> int:
-    """Hex characters of the hash used as bucket key, so buckets hold about 1M rows."""
+    """Hex characters of the hash used as bucket key, so buckets hold about 100,000 rows."""
     if n <= _ROWS_PER_BUCKET:
         return 1
     return min(6, max(1, math.ceil(math.log(n / _ROWS_PER_BUCKET, 16))))
 
 
-def _hash(seed_text: str, id_col: str = "id") -> F.Column:
+def _hash(seed_text: str, id_col: str = "id") -> Column:
     return F.md5(F.concat(F.lit(seed_text), F.col(id_col).cast("string")))
 
 
@@ -54,36 +53,25 @@ def class_quotas(counts: dict[int, int], test_fraction: float) -> dict[int, int]
     return quotas
 
 
-def _rank_by_hash(spark: SparkSession, df: DataFrame, seed_text: str, strata: str | None):
-    """Add ``h`` and ``pos`` (1-based place of the row in its stratum's hash order).
-
-    Returns the ranked frame and the per-stratum counts.
-    """
+def _below_cut_off(rows: DataFrame, seed_text: str, quotas: dict, strata: str | None = None) -> Column:
+    """True for each stratum's first rows in hash order, exactly as many as its quota."""
     key = F.col(strata) if strata else F.lit(0)
-    hashed = df.withColumn("h", _hash(seed_text)).withColumn("_stratum", key)
-    bucket_counts = hashed.groupBy("_stratum").count().collect()
-    n = sum(r["count"] for r in bucket_counts)
-    plen = _prefix_len(n)
-    hashed = hashed.withColumn("_bucket", F.substring("h", 1, plen))
-    buckets = (
-        hashed.groupBy("_stratum", "_bucket").count().collect()
-    )  # at most strata * 16**plen rows
-    offsets = []
-    running: dict = {}
-    for r in sorted(buckets, key=lambda r: (r["_stratum"], r["_bucket"])):
-        start = running.get(r["_stratum"], 0)
-        offsets.append((r["_stratum"], r["_bucket"], start))
-        running[r["_stratum"]] = start + r["count"]
-    offset_df = spark.createDataFrame(
-        offsets, schema=hashed.select("_stratum", "_bucket").schema.add("_offset", "long")
-    )
-    w = Window.partitionBy("_stratum", "_bucket").orderBy("h", "id")
-    ranked = (
-        hashed.join(F.broadcast(offset_df), ["_stratum", "_bucket"])
-        .withColumn("pos", F.col("_offset") + F.row_number().over(w))
-        .drop("_bucket", "_offset")
-    )
-    return ranked, {r["_stratum"]: r["count"] for r in bucket_counts}
+    hashed = rows.select(key.alias("stratum"), _hash(seed_text).alias("h"), "id")
+    n = rows.count()
+    prefix = F.substring("h", 1, _prefix_len(n))
+    buckets = hashed.groupBy("stratum", prefix.alias("bucket")).count().orderBy("stratum", "bucket").collect()
+    hash_, below = _hash(seed_text), F.lit(False)
+    for stratum, quota in quotas.items():
+        left = quota
+        for _, bucket, count in (b for b in buckets if b["stratum"] == stratum and quota > 0):
+            if left <= count:
+                inside = hashed.where((F.col("stratum") == stratum) & (prefix == bucket)).select("h", "id")
+                last = inside.orderBy("h", "id").offset(left - 1).limit(1).first()
+                first = (hash_ < last["h"]) | ((hash_ == last["h"]) & (F.col("id") <= last["id"]))
+                below = below | ((key == stratum) & first)
+                break
+            left -= count
+    return below
 
 
 def stratified_split(
@@ -94,20 +82,16 @@ def stratified_split(
     Adds ``is_test``; all other columns pass through. Fails on a repeated id or a class
     with a single row.
     """
-    spark = points.sparkSession
     if check_ids:
         assert_unique_ids(points)
-    ranked, counts = _rank_by_hash(spark, points, f"{seed}:", "label")
+    counts = {r["label"]: r["count"] for r in points.groupBy("label").count().collect()}
     if not counts:
         raise ValueError("no usable rows to split")
     small = {k: v for k, v in counts.items() if v < 2}
     if small:
         raise ValueError(f"classes with fewer than two rows: {sorted(small)}")
     quotas = class_quotas(counts, test_fraction)
-    quota_map = F.create_map(*[x for k, q in quotas.items() for x in (F.lit(k), F.lit(q))])
-    return ranked.withColumn("is_test", F.col("pos") <= quota_map[F.col("_stratum")]).drop(
-        "h", "_stratum", "pos"
-    )
+    return points.withColumn("is_test", _below_cut_off(points, f"{seed}:", quotas, "label"))
 
 
 def exact_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
@@ -115,8 +99,10 @@ def exact_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> Data
 
     The hash text differs from the split's so the sample is independent of the split order.
     """
-    spark = rows.sparkSession
-    ranked, counts = _rank_by_hash(spark, rows, f"{seed}:sample:", None)
-    n = sum(counts.values())
-    size = round(Fraction(str(fraction)) * n)
-    return ranked.where(F.col("pos") <= size).drop("h", "_stratum", "pos")
+    size = round(Fraction(str(fraction)) * rows.count())
+    return rows.where(_below_cut_off(rows, f"{seed}:sample:", {0: size}))
+
+
+def first_by_hash(rows: DataFrame, size: int, seed_text: str) -> DataFrame:
+    """The ``size`` rows that come first in the order of a seeded hash, or all if there are fewer."""
+    return rows.where(_below_cut_off(rows, seed_text, {0: min(size, rows.count())}))

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnow.functions.session import stored
 from winnow.operators import logistic, prep, rank, scale, split
 from winnow.sources.raw import read_table
 
@@ -22,10 +22,8 @@ def points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_points(spark: SparkSession, root: str) -> DataFrame:
-    """Usable rows with is_test from the seeded stratified 75/25 split, persisted."""
-    return split.stratified_split(prep.usable(points(spark, root)), 0.25, SEED).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """Usable rows with is_test from the seeded stratified 75/25 split."""
+    return split_from(read_table(spark, root, TABLE))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +46,9 @@ def minmax_scale(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_random(spark: SparkSession, root: str) -> DataFrame:
-    """Seeded hash order of the descriptor names."""
-    return rank.random_order(spark, prep.DESCRIPTORS, SEED).drop("score")
+    """Seeded hash order of the descriptors that the table has."""
+    names = [c for c in read_table(spark, root, TABLE).columns if c in prep.DESCRIPTORS]
+    return rank.random_order(spark, names, SEED).drop("score")
 
 
 def rank_variance(spark: SparkSession, root: str) -> DataFrame:
@@ -123,27 +122,22 @@ def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, pos int, coefficient double")
 
 
-def predict_with(sp: DataFrame, coefficients: DataFrame) -> DataFrame:
-    """(id, margin, prediction) from a (term, coefficient) table; absent terms count 0."""
-    import numpy as np
-
-    terms = {r["term"]: r["coefficient"] for r in coefficients.select("term", "coefficient").collect()}
-    coef = np.array([terms.get("intercept", 0.0)] + [terms.get(c, 0.0) for c in prep.DESCRIPTORS])
-    allpos = list(range(len(prep.DESCRIPTORS)))
-    return logistic.predict(sp, coef, allpos).select("id", "margin", "prediction")
+def _predicted(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable row with the margin and prediction of the model fitted on the train rows."""
+    sp = split_points(spark, root)
+    positions = list(range(len(prep.DESCRIPTORS)))
+    coef = logistic.fit_logistic(sp.where(~F.col("is_test")), {"all": positions})["all"]
+    return logistic.predict(sp, coef, positions)
 
 
 def logistic_predict(spark: SparkSession, root: str) -> DataFrame:
     """Margins and predictions of the fitted model for every usable row."""
-    return predict_with(split_points(spark, root), logistic_fit(spark, root))
+    return _predicted(spark, root).select("id", "margin", "prediction")
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
-    """(id, label, prediction) per test row, paired by id."""
-    sp = split_points(spark, root)
-    preds = predict_with(sp, logistic_fit(spark, root))
-    test = sp.where(F.col("is_test")).select("id", "label")
-    return test.join(preds, "id").select("id", "label", "prediction")
+    """(id, label, prediction) per test row."""
+    return _predicted(spark, root).where("is_test").select("id", "label", "prediction")
 
 
 def confusion_frame(pairs: DataFrame) -> DataFrame:
@@ -213,10 +207,8 @@ def prefix_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_from(silver: DataFrame) -> DataFrame:
-    """Usable rows of a silver (or raw) assessment frame, split and persisted."""
-    return split.stratified_split(prep.usable(prep.school_points(silver)), 0.25, SEED).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """Usable rows of a silver (or raw) assessment frame, packed, stored once and split."""
+    return split.stratified_split(stored(prep.usable(prep.school_points(silver)), "usable-scores"), 0.25, SEED)
 
 
 def method_sweeps(sp: DataFrame) -> dict[str, DataFrame]:

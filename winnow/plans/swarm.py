@@ -8,13 +8,13 @@ covariance, kernel references) are model-sized and applied back to all rows insi
 
 from __future__ import annotations
 
-import hashlib
 import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from winnow.functions.session import stored
 from winnow.operators import logistic, prep, project, rank, scale, split
 from winnow.sources.raw import read_table
 from winnow.sources.tables import DEFAULT_NAMESPACE, overwrite_table
@@ -51,14 +51,11 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_from(df: DataFrame) -> DataFrame:
-    """Usable snapshots with is_test from the seeded stratified 75/25 split, persisted."""
-    # The usable rows are read several times by the split (class counts, bucket counts,
-    # ranking), so they are assembled once and kept until the split itself is stored.
-    pts = prep.usable(points_from(df)).persist(StorageLevel.MEMORY_AND_DISK)
-    sp = split.stratified_split(pts, 0.25, SEED).persist(StorageLevel.MEMORY_AND_DISK)
-    sp.count()
-    pts.unpersist()
-    return sp
+    """Usable snapshots with is_test from the seeded stratified 75/25 split.
+
+    The packed rows are stored first, so that no later plan has to carry 2,400 columns.
+    """
+    return split.stratified_split(stored(prep.usable(points_from(df)), "usable-snapshots"), 0.25, SEED)
 
 
 def split_points(spark: SparkSession, root: str) -> DataFrame:
@@ -83,12 +80,6 @@ def rank_variance_wide(spark: SparkSession, root: str) -> DataFrame:
     return rank.variance_order(sp.where(~F.col("is_test")), feature_names(spark, root))
 
 
-def random_order_positions(names: list[str], seed: int = SEED) -> list[int]:
-    """Positions sorted by lower-case hex MD5 of '<seed>:<name>', ties by position."""
-    digest = [hashlib.md5(f"{seed}:{n}".encode()).hexdigest() for n in names]
-    return sorted(range(len(names)), key=lambda p: (digest[p], p))
-
-
 def _variance_positions(sp: DataFrame, names: list[str]) -> list[int]:
     scores = rank.variance_scores(sp.where(~F.col("is_test")))
     return sorted(range(len(names)), key=lambda p: (-scores[p], p))
@@ -98,7 +89,10 @@ SWEEP_SCHEMA = "method string, n_features long, accuracy double, f1 double, time
 
 
 def _sweep(sp: DataFrame, orders: dict[str, list[int]], sizes: list[int]) -> list[tuple]:
-    subsets = {(m, n): pos[:n] for m, pos in orders.items() for n in sizes if n <= len(pos)}
+    width = min(map(len, orders.values()))
+    if max(sizes) > width:
+        raise ValueError(f"prefix of {max(sizes)} features asked for, but there are {width}")
+    subsets = {(m, n): pos[:n] for m, pos in orders.items() for n in sizes}
     res = logistic.sweep(sp, subsets)
     return [(m, n, r["accuracy"], r["f1"], r["time_s"]) for (m, n), r in res.items()]
 
@@ -115,7 +109,7 @@ def compare_selection_wide(spark: SparkSession, root: str, namespace: str = DEFA
     """Random against variance order on the wide table; stored as a gold table."""
     sp = split_points(spark, root)
     names = feature_names(spark, root)
-    orders = {"aleatorio": random_order_positions(names), "variancia": _variance_positions(sp, names)}
+    orders = {"aleatorio": rank.random_positions(names, SEED), "variancia": _variance_positions(sp, names)}
     res = spark.createDataFrame(_sweep(sp, orders, WIDE_PREFIX_SIZES), SWEEP_SCHEMA)
     gold = res.select("n_features", "accuracy", "f1", "time_s", "method")
     return overwrite_table(gold, namespace, "gold_selection_wide")
@@ -219,10 +213,7 @@ NYSTROM_LANDMARKS = 2_000
 
 def landmarks_from(scaled: DataFrame, m: int = NYSTROM_LANDMARKS) -> DataFrame:
     """Up to m train rows by seeded hash rank (all of them when there are fewer)."""
-    train = _train(scaled)
-    ranked = train.withColumn("_h", F.md5(F.concat(F.lit(f"{SEED}:landmark:"), F.col("id").cast("string"))))
-    # The first m hashes: a bounded top-k (Spark keeps m rows per task, then merges).
-    return ranked.orderBy("_h", "id").limit(m).drop("_h")
+    return split.first_by_hash(_train(scaled), m, f"{SEED}:landmark:")
 
 
 def kernel_pca_nystrom(spark: SparkSession, root: str) -> DataFrame:

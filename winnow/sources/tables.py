@@ -1,13 +1,15 @@
 """Named tables in the session catalog, and the CSV export reader.
 
 Tables are written with Spark's own writer in overwrite mode, so a rerun after a failed or
-stopped write ends with exactly the new rows. Where the files go is the session's
-warehouse setting; nothing here names a folder.
+stopped write ends with exactly the new rows. Each table has an explicit folder below its
+namespace's own location, so a session whose catalog does not know the table yet can still
+replace what an earlier one left there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from winnow.functions.names import clean_names
 
@@ -29,6 +31,11 @@ def ensure_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
 
 
+def table_path(spark: SparkSession, namespace: str, table: str) -> str:
+    """The folder of a table, below the location of its namespace."""
+    return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
+
+
 def overwrite_table(df: DataFrame, namespace: str, table: str, clean: bool = True) -> DataFrame:
     """Replace ``namespace.table`` with the rows of ``df`` and return the table read back.
 
@@ -39,7 +46,8 @@ def overwrite_table(df: DataFrame, namespace: str, table: str, clean: bool = Tru
         df = df.toDF(*clean_names(df.columns))
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
-    df.write.format(TABLE_FORMAT).mode("overwrite").saveAsTable(name)
+    path = table_path(spark, namespace, table)
+    df.write.format(TABLE_FORMAT).mode("overwrite").option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
@@ -48,17 +56,18 @@ def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     return spark.table(qualified(namespace, table))
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A headered CSV export with column types inferred from the values.
 
     Fields are comma separated and double-quoted where needed; empty fields read as null,
-    the text NaN as a floating NaN, and ISO timestamps as timestamps. Multi-line quoted
-    fields are allowed.
+    the text NaN as a floating NaN, and ISO timestamps as timestamps. Whole numbers are read
+    as 64-bit. ``multi_line`` allows line breaks inside quoted fields, at the price that a
+    file is then read by a single task.
     """
-    return (
+    rows = (
         spark.read.option("header", True)
         .option("inferSchema", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("nanValue", "NaN")
         .option("ignoreLeadingWhiteSpace", False)
@@ -66,3 +75,4 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
         .csv(path)
     )
+    return rows.withColumns({name: F.col(_quote(name)).cast("long") for name, kind in rows.dtypes if kind == "int"})

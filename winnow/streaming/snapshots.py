@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from winnow.operators import prep
-from winnow.sources.tables import DEFAULT_NAMESPACE, ensure_namespace, qualified
+from winnow.sources.tables import DEFAULT_NAMESPACE, ensure_namespace, qualified, table_path
 
 # Files read per micro-batch; bounds batch size when a backlog has built up.
 MAX_FILES_PER_TRIGGER = 64
@@ -41,6 +41,7 @@ def ingest_snapshots(
         _source(spark, landing, schema)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
+        .option("path", table_path(spark, namespace, table))
         .outputMode("append")
         .trigger(availableNow=True)
         .toTable(qualified(namespace, table))
@@ -69,8 +70,10 @@ def running_class_counts(
     name = qualified(namespace, table)
     counts = _label(_source(spark, landing, schema)).groupBy("label").agg(F.count(F.lit(1)).alias("n"))
 
+    path = table_path(spark, namespace, table)
+
     def replace(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.format("parquet").mode("overwrite").saveAsTable(name)
+        batch.write.format("parquet").mode("overwrite").option("path", path).saveAsTable(name)
 
     query = (
         counts.writeStream.outputMode("complete")
