@@ -9,9 +9,8 @@ receives the d × d result (46 MB at d = 2,400), which is model-sized state.
 Fitted projections are applied to every row in ``mapInArrow`` with the d × k matrix shipped
 once per executor as a broadcast variable, so rows never leave their partitions.
 
-Kernel PCA needs the train × train kernel; the exact form is therefore guarded by a size
-limit on the training side and refuses larger inputs, pointing at the Nyström form, which
-keeps a capped set of landmarks and is otherwise a linear PCA of kernel features.
+The Nyström form of kernel PCA keeps a capped set of landmarks and is otherwise a linear PCA
+of kernel features; ``kernel_pca`` has the exact form.
 """
 
 from __future__ import annotations
@@ -26,10 +25,8 @@ from pyspark.sql import functions as F
 
 from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
 
-# Largest training side of exact kernel PCA: the driver holds the n x n kernel and
-# executors hold the standardised train rows (n * d doubles).
-EXACT_KERNEL_MAX_ROWS = 8_192
-EXACT_KERNEL_MAX_BYTES = 256 * 1024 * 1024
+# Largest set of Nyström landmarks, which the driver and every executor hold.
+LANDMARK_MAX_BYTES = 256 * 1024 * 1024
 
 
 def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
@@ -312,32 +309,9 @@ class KernelPCAFit:
         return _kernel_dot(rows, self.gamma, self.reference, self.coef, self.offset, features, out)
 
 
-def kernel_pca_exact(
-    train: DataFrame, d: int, k: int = 10, gamma: float | None = None,
-    max_rows: int = EXACT_KERNEL_MAX_ROWS, max_bytes: int = EXACT_KERNEL_MAX_BYTES,
-) -> KernelPCAFit:
-    """RBF kernel PCA on the full double-centred train kernel (train side size-checked).
-
-    components(x) = k̃(x)·v / √λ. Since every eigenvector of the double-centred kernel with a
-    nonzero eigenvalue sums to zero, this equals (k(x) − colmean(K))·v / √λ.
-    """
-    gamma = 1.0 / d if gamma is None else gamma
-    _, ref = _collect_rows(train, d, max_rows, max_bytes, "exact kernel PCA")
-    kmat = _kernel(ref, ref, gamma)
-    n = kmat.shape[0]
-    col_mean = kmat.mean(axis=0)
-    centred = kmat - col_mean[None, :] - col_mean[:, None] + kmat.mean()
-    lam, vec = top_eigh(0.5 * (centred + centred.T), k)
-    vec = orient(vec)
-    lam_safe = np.where(lam > 1e-12 * max(1.0, lam[0]), lam, np.inf)
-    coef = vec / np.sqrt(lam_safe)[None, :]
-    offset = col_mean @ coef
-    return KernelPCAFit(gamma, ref, coef, offset, lam)
-
-
 def kernel_pca_nystrom(
     train: DataFrame, landmarks: DataFrame, d: int, k: int = 10, gamma: float | None = None,
-    max_rows: int = 4_096, max_bytes: int = EXACT_KERNEL_MAX_BYTES,
+    max_rows: int = 4_096, max_bytes: int = LANDMARK_MAX_BYTES,
 ):
     """Approximate RBF kernel PCA from a capped landmark set.
 

@@ -1,7 +1,7 @@
 """Jobs on the wide snapshot table: split, standardisation, variance order, prefix sweeps
 and the projection comparison (PCA, RBF kernel PCA, factor analysis).
 
-Rows travel as (id, label, is_test, features array<double>). The usable split is persisted
+Rows travel as (id, label, is_test, features array<double>). The usable rows are stored
 once and shared by every fit; statistics fitted on train rows (means, deviations, the
 covariance, kernel references) are model-sized and applied back to all rows inside tasks.
 """
@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnow.functions.session import stored
-from winnow.operators import logistic, prep, project, rank, scale, split
+from winnow.operators import kernel_pca, logistic, prep, project, rank, scale, split
 from winnow.sources.raw import read_table
 from winnow.sources.tables import DEFAULT_NAMESPACE, overwrite_table
 
@@ -68,7 +67,7 @@ def stratified_split_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def scaled_from(sp: DataFrame) -> DataFrame:
     """Standardised (id, is_test, label, features) with training means and deviations."""
-    return scale.standard_scale(sp).select("id", "is_test", "label", "features")
+    return stored(scale.standard_scale(sp).select("id", "is_test", "label", "features"), "scaled-rows")
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +203,7 @@ def factor_analysis_project(spark: SparkSession, root: str) -> DataFrame:
 def kernel_pca_project(spark: SparkSession, root: str) -> DataFrame:
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
-    return project.kernel_pca_exact(_train(scaled), d, N_COMPONENTS).apply(scaled)
+    return kernel_pca.fit_kernel_pca(_train(scaled), d, N_COMPONENTS).apply(scaled)
 
 
 # Landmarks kept by the Nyström form of kernel PCA.
@@ -231,12 +230,8 @@ def score_components(projected: DataFrame, k: int, max_iter: int = PROJECTION_MA
 
 def _bench_projection(method: str, scaled: DataFrame, make) -> tuple:
     start = time.perf_counter()
-    projected = make(scaled).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        k = len(projected.select("components").first()["components"])
-        r = score_components(projected, k)
-    finally:
-        projected.unpersist()
+    projected = stored(make(scaled), "projected-rows")
+    r = score_components(projected, len(projected.first()["components"]))
     return (method, r["accuracy"], r["f1"], time.perf_counter() - start)
 
 
@@ -246,7 +241,7 @@ PROJECTION_SCHEMA = "method string, accuracy double, f1 double, time_s double"
 def _projectors(d: int) -> dict:
     return {
         METHOD_PCA: lambda s: fit_pca(s, d).projection.apply(s),
-        METHOD_KPCA: lambda s: project.kernel_pca_exact(_train(s), d, N_COMPONENTS).apply(s),
+        METHOD_KPCA: lambda s: kernel_pca.fit_kernel_pca(_train(s), d, N_COMPONENTS).apply(s),
         METHOD_FA: lambda s: project.factor_analysis_from_moments(
             project.moments(_train(s), d), N_COMPONENTS
         ).projection.apply(s),
@@ -255,7 +250,7 @@ def _projectors(d: int) -> dict:
 
 def evaluate_projection(spark: SparkSession, root: str) -> DataFrame:
     """Classifier on 10 principal components: one 'PCA' row."""
-    scaled = standard_scale(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     row = _bench_projection(METHOD_PCA, scaled, _projectors(d)[METHOD_PCA])
     return spark.createDataFrame([row], PROJECTION_SCHEMA)
@@ -273,7 +268,7 @@ def compare_projection(spark: SparkSession, root: str, namespace: str = DEFAULT_
     silver = ingest.ingest_swarm_snapshots(spark, root, namespace)
     sp = split_from(silver)
     d = len(prep.swarm_feature_columns(silver))
-    scaled = scaled_from(sp).persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaled_from(sp)
     rows = compare_projection_on(scaled, d)
     pca = fit_pca(scaled, d)
     overwrite_table(explained_variance_frame(spark, pca), namespace, "projection_explained_variance")
@@ -289,8 +284,6 @@ def compare_projection_narrow(spark: SparkSession, root: str) -> DataFrame:
     from winnow.plans import school
 
     sp = school.split_points(spark, root)
-    scaled = scale.standard_scale(sp).select("id", "is_test", "label", "features").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    scaled = scaled_from(sp)
     rows = compare_projection_on(scaled, len(prep.DESCRIPTORS))
     return spark.createDataFrame(rows, PROJECTION_SCHEMA)
