@@ -99,8 +99,8 @@ def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]]):
     return run
 
 
-def _newton_pass(data: DataFrame, models: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    total = summed(data.mapInArrow(_newton_partials(models), PARTIAL_SCHEMA), data.rdd.getNumPartitions())
+def _newton_pass(data: DataFrame, parts: int, models: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    total = summed(data.mapInArrow(_newton_partials(models), PARTIAL_SCHEMA), parts)
     return np.split(total, np.cumsum([2 + len(c) + len(c) ** 2 for _, c in models])[:-1])
 
 
@@ -113,11 +113,11 @@ def _newton_fit(
     """
     state = {m: {"try": np.zeros(len(pos) + 1), "c": None, "f": math.inf, "t": 1.0} for m, pos in subsets.items()}
     seconds = dict.fromkeys(subsets, 0.0)
-    active = sorted(state)
+    active, parts = sorted(state), data.rdd.getNumPartitions()
     for _ in range(max_iter):
         if not active:
             break
-        sums = _newton_pass(data, [(subsets[m], state[m]["try"]) for m in active])
+        sums = _newton_pass(data, parts, [(subsets[m], state[m]["try"]) for m in active])
         for mid, arr in zip(list(active), sums):
             start = time.perf_counter()
             if _advance(state[mid], arr):
@@ -242,6 +242,32 @@ def scores(tp: int, fp: int, fn: int, tn: int) -> dict[str, float]:
     }
 
 
+class Fitter:
+    """Fits and applies one model at a time on rows that are already in memory."""
+
+    def __init__(self, split: DataFrame, features: str = "features"):
+        train = split.where(~F.col("is_test"))
+        balanced = balanced_weights(train)
+        self.train = _fit_frame(train, {k: w for k, (_, w) in balanced.items()}, sum(n for n, _ in balanced.values()), features)
+        self.test = stored(split.where("is_test").select("id", features, "label"), "test-rows").persist(StorageLevel.MEMORY_AND_DISK)
+        self.features = features
+
+    def __enter__(self) -> Fitter:
+        self.train.count()
+        self.test.count()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.train.unpersist()
+        self.test.unpersist()
+
+    def fit_and_predict(self, positions: list[int], max_iter: int = 10_000) -> np.ndarray:
+        """Fit on the train rows, predict all test rows, and return the coefficients."""
+        coef = _newton_fit(self.train, {0: np.asarray(positions, dtype=np.int64)}, max_iter)[0][0]
+        predict(self.test, coef, positions, self.features).write.format("noop").mode("overwrite").save()
+        return coef
+
+
 def sweep(
     split: DataFrame,
     subsets: dict[Hashable, list[int]],

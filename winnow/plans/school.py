@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,9 +125,8 @@ def logistic_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, pos int, coefficient double")
 
 
-def _predicted(spark: SparkSession, root: str) -> DataFrame:
+def predicted(sp: DataFrame) -> DataFrame:
     """Every usable row with the margin and prediction of the model fitted on the train rows."""
-    sp = split_points(spark, root)
     positions = list(range(len(prep.DESCRIPTORS)))
     coef = logistic.fit_logistic(sp.where(~F.col("is_test")), {"all": positions})["all"]
     return logistic.predict(sp, coef, positions)
@@ -132,12 +134,12 @@ def _predicted(spark: SparkSession, root: str) -> DataFrame:
 
 def logistic_predict(spark: SparkSession, root: str) -> DataFrame:
     """Margins and predictions of the fitted model for every usable row."""
-    return _predicted(spark, root).select("id", "margin", "prediction")
+    return predicted(split_points(spark, root)).select("id", "margin", "prediction")
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
     """(id, label, prediction) per test row."""
-    return _predicted(spark, root).where("is_test").select("id", "label", "prediction")
+    return predicted(split_points(spark, root)).where("is_test").select("id", "label", "prediction")
 
 
 def confusion_frame(pairs: DataFrame) -> DataFrame:
@@ -169,18 +171,22 @@ def report_frame(counts: DataFrame) -> DataFrame:
 
 
 def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts of the fitted model over the test rows."""
     return confusion_frame(attach_labels(spark, root))
 
 
 def accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Share of test rows that the fitted model gets right."""
     return report_frame(confusion_counts(spark, root)).select("accuracy")
 
 
 def binary_f1(spark: SparkSession, root: str) -> DataFrame:
+    """F1 of the non-critical class on the test rows."""
     return report_frame(confusion_counts(spark, root)).select("f1")
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 on the test rows."""
     return report_frame(confusion_counts(spark, root))
 
 
@@ -206,6 +212,28 @@ def prefix_sweep(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(sweep_orders(sp, {METHOD_VARIANCE: pos}), SWEEP_SCHEMA)
 
 
+def measure_fit_time(spark: SparkSession, root: str) -> DataFrame:
+    """When each prefix's own fit and test predictions ran, one after another, for all three orders.
+
+    Rows are loaded, split, ranked and held in memory before the first clock starts.
+    """
+    sp = split_points(spark, root)
+    orders = _feature_orders(spark, sp).orderBy("method", "rank").select("method", "pos").collect()
+    rows = []
+    with logistic.Fitter(sp) as fitter:
+        for method in (METHOD_RANDOM, METHOD_VARIANCE, METHOD_FOREST):
+            positions = [r["pos"] for r in orders if r["method"] == method]
+            for n in range(1, len(positions) + 1):
+                started = dt.datetime.now(dt.timezone.utc)
+                clock = time.perf_counter()
+                fitter.fit_and_predict(positions[:n])
+                seconds = time.perf_counter() - clock
+                rows.append((method, n, started, started + dt.timedelta(seconds=seconds), seconds))
+    return spark.createDataFrame(
+        rows, "method string, n_features long, started_at timestamp, ended_at timestamp, time_s double"
+    )
+
+
 def split_from(silver: DataFrame) -> DataFrame:
     """Usable rows of a silver (or raw) assessment frame, packed, stored once and split."""
     return split.stratified_split(stored(prep.usable(prep.school_points(silver)), "usable-scores"), 0.25, SEED)
@@ -282,8 +310,10 @@ def curves_of(gold: DataFrame) -> DataFrame:
 
 
 def best_per_method(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    """The prefix with the best F1 of each method, from a new comparison."""
     return best_of(compare_selection(spark, root, namespace))
 
 
 def selection_curves(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    """F1 and time against the number of features, as rows to plot."""
     return curves_of(compare_selection(spark, root, namespace))

@@ -25,6 +25,7 @@ PROJECTION_MAX_ITER = 2_000
 # Prefix sizes scored on the wide table.
 WIDE_PREFIX_SIZES = [1, 2, 5, 10, 20, 50, 100, 200, 500, 1000, 2400]
 
+GOLD_PROJECTION = "gold_projection"
 METHOD_PCA = "PCA"
 METHOD_KPCA = "KernelPCA"
 METHOD_FA = "FactorAnalysis"
@@ -62,6 +63,7 @@ def split_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split_wide(spark: SparkSession, root: str) -> DataFrame:
+    """(id, label, is_test) for every usable snapshot."""
     return split_points(spark, root).select("id", "label", "is_test")
 
 
@@ -71,10 +73,12 @@ def scaled_from(sp: DataFrame) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable snapshot, standardised by the train rows."""
     return scaled_from(split_points(spark, root))
 
 
 def rank_variance_wide(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,400 snapshot features by scaled training variance."""
     sp = split_points(spark, root)
     return rank.variance_order(sp.where(~F.col("is_test")), feature_names(spark, root))
 
@@ -160,12 +164,14 @@ def covariance_frame(spark: SparkSession, cov) -> DataFrame:
 
 
 def pca_project(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable snapshot on the top 10 principal components."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     return fit_pca(scaled, d).projection.apply(scaled)
 
 
 def pca_explained_variance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the training variance on each principal component, with the running total."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     return explained_variance_frame(spark, fit_pca(scaled, d))
@@ -194,6 +200,7 @@ def labelled_from(components: DataFrame, method: str) -> DataFrame:
 
 
 def factor_analysis_project(spark: SparkSession, root: str) -> DataFrame:
+    """Posterior means of 10 latent factors for every usable snapshot."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     mom = project.moments(_train(scaled), d)
@@ -201,6 +208,7 @@ def factor_analysis_project(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kernel_pca_project(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable snapshot on 10 components of exact RBF kernel PCA."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     return kernel_pca.fit_kernel_pca(_train(scaled), d, N_COMPONENTS).apply(scaled)
@@ -216,6 +224,7 @@ def landmarks_from(scaled: DataFrame, m: int = NYSTROM_LANDMARKS) -> DataFrame:
 
 
 def kernel_pca_nystrom(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable snapshot on 10 approximate kernel components from a capped set of landmarks."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
     fit = project.kernel_pca_nystrom(_train(scaled), landmarks_from(scaled), d, N_COMPONENTS)
@@ -276,7 +285,7 @@ def compare_projection(spark: SparkSession, root: str, namespace: str = DEFAULT_
     sample = neighbors.sample_rows(sp, scaled)
     overwrite_table(neighbors.embed(sample), namespace, "projection_tsne_map")
     gold = spark.createDataFrame(rows, PROJECTION_SCHEMA)
-    return overwrite_table(gold, namespace, "gold_projection")
+    return overwrite_table(gold, namespace, GOLD_PROJECTION)
 
 
 def compare_projection_narrow(spark: SparkSession, root: str) -> DataFrame:
