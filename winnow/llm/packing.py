@@ -14,6 +14,7 @@ import base64
 import functools
 import heapq
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,12 +28,38 @@ PIECE_SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_i
 # The vocabulary's published split pattern.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's lookahead exhausts its stack on about a million white-space characters in a row.
+_LONG_SPACE = 100_000
+_SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]++")
+
+
+class Tokenizer:
+    """Token ids of texts by a byte-pair rank file."""
+
+    def __init__(self, ranks_path: str):
+        with open(ranks_path, "rb") as f:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+        self._texts = tiktoken.Encoding("texts", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Ids of a text; strings that name special tokens are ordinary text.
+
+        The split pattern takes a run of white space but for its last character as one piece.
+        Very long runs are cut out here at those places and encoded whole.
+        """
+        ids, at = [], 0
+        for run in _SPACES.finditer(text) if len(text) >= _LONG_SPACE else ():
+            if run.end() - run.start() >= _LONG_SPACE:
+                end = run.end() - (run.end() < len(text))
+                ids += self._texts.encode_ordinary(text[at : run.start()]) + self._whole.encode_ordinary(text[run.start() : end])
+                at = end
+        return ids + self._texts.encode_ordinary(text[at:])
+
 
 @functools.cache
-def _encoding(ranks_path: str) -> tiktoken.Encoding:
-    with open(ranks_path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
+def _tokenizer(ranks_path: str) -> Tokenizer:
+    return Tokenizer(ranks_path)
 
 
 def partition(sizes: list[int], k: int) -> list[list[int]]:
@@ -156,13 +183,13 @@ def pack_documents(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoding = _encoding(ranks_path)
+        tokenizer = _tokenizer(ranks_path)
         packer = _Packer(capacity, piece_tokens, batch_windows, TaskContext.get().partitionId() << 33)
         columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"]):
-                rows += packer.add(doc_id, np.array([*encoding.encode_ordinary(text or ""), end_id], "<u4"))
+                rows += packer.add(doc_id, np.array([*tokenizer.encode(text or ""), end_id], "<u4"))
                 if len(rows) >= 4096:
                     yield pd.DataFrame(rows, columns=columns)
                     rows = []
