@@ -69,6 +69,34 @@ def test_wide_scaling_uses_train_rows_only(spark, sf001):
     assert np.abs(x.mean(0)).max() < 1e-9 and np.allclose(x.std(0)[x.std(0) > 0], 1)
 
 
+def test_one_linear_score_equals_scaling_projecting_and_classifying(spark, sf001):
+    scorer = swarm.fit_scorer(spark, sf001)
+    rows = {r.id: np.array(r.features) for r in swarm.split_points(spark, sf001).select("id", "features").collect()}
+    projected = swarm.pca_project(spark, sf001)
+    coef = swarm.score_components(projected, swarm.N_COMPONENTS)["coef"]
+    for r in projected.collect():
+        assert scorer[0] + rows[r.id] @ scorer[1:] == pytest.approx(coef[0] + np.array(r.components) @ coef[1:], abs=1e-6)
+
+
+def test_discriminant_component_is_centred_and_higher_for_flocking_snapshots(spark, sf001):
+    train = swarm.lda_project(spark, sf001, "lda_test").where("not is_test").toPandas()
+    assert abs(train["component"].mean()) < 1e-9
+    means = train.groupby("label")["component"].mean()
+    within = ((train["component"] - train["label"].map(means)) ** 2).sum() / (len(train) - 2)
+    assert means[1] > means[0] and within == pytest.approx(1)
+    assert [r.method for r in spark.table("lda_test.gold_projection_lda").collect()] == ["LDA"]
+
+
+def test_validation_chooses_one_size_per_method(spark, sf001):
+    found = school.cross_validate_selection(spark, sf001).toPandas()
+    assert len(found) == 72 and found["test_f1"].notna().equals(found["chosen"])
+    # With all descriptors kept, their order makes no difference.
+    assert np.ptp(found.loc[found["n_features"] == 24, "f1_mean"]) < 1e-9
+    for _, rows in found.groupby("method"):
+        best = rows[rows["f1_mean"] >= rows["f1_mean"].max() - 1e-9]
+        assert rows.loc[rows["chosen"], "n_features"].tolist() == [best["n_features"].min()]
+
+
 def test_prefixes_wider_than_the_table_are_refused():
     with pytest.raises(ValueError, match="features asked for"):
         swarm._sweep(None, {"order": [0, 1, 2]}, [1, 5])

@@ -77,6 +77,25 @@ def test_split_takes_the_first_hashes_and_moves_no_features(spark, monkeypatch):
     assert split.first_by_hash(rows, 7, "x:").count() == 7 and split.first_by_hash(rows, 900, "x:").count() == 203
 
 
+@pytest.mark.parametrize("bucket_rows", [10, 100_000])
+def test_places_follow_the_hash_order_of_each_label(spark, monkeypatch, bucket_rows):
+    monkeypatch.setattr(split, "_ROWS_PER_BUCKET", bucket_rows)
+    _, y, rows = labelled(spark, 203, 2)
+    found = {r.id: r.place for r in split.numbered(rows, "42:").collect()}
+    for label in (0, 1):
+        ids = sorted(np.flatnonzero(y == label).tolist(), key=lambda i: hashlib.md5(f"42:{i}".encode()).hexdigest())
+        assert [found[i] for i in ids] == list(range(len(ids)))
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_rows_of_one_label_always_predict_it(spark, label):
+    _, _, rows = labelled(spark, 40, 3)
+    train = rows.where(F.col("label") == label)
+    coef = logistic.fit_logistic(train, {"all": [0, 2]})["all"]
+    assert {r.prediction for r in logistic.predict(rows, coef, [0, 2]).select("prediction").collect()} == {label}
+    assert [r.pos for r in rank.forest_order(train, list("abc"), {label: 1.0}).collect()] == [0, 1, 2]
+
+
 @pytest.fixture(scope="module")
 def clusters(spark):
     rng = np.random.default_rng(2)

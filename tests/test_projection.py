@@ -55,3 +55,16 @@ def test_pca_and_factor_scores_match_numpy(data, monkeypatch):
     posterior = (x - t.mean(0)) @ np.linalg.solve(model, factors.loadings.T)
     assert np.allclose(components(factors.projection.apply(rows)), posterior, atol=1e-6)
     assert np.abs(model - cov).max() < 0.05
+
+
+def test_discriminant_matches_a_direct_solve(data):
+    x, rows = data
+    t, label = x[:240], np.arange(240) % 3 == 0
+    train = rows.where("not is_test")
+    low, high = (project.moments(train.where(c), 12) for c in ("id % 3 <> 0", "id % 3 = 0"))
+    w = project.discriminant(low, high)
+    within = np.vstack([t[label] - t[label].mean(0), t[~label] - t[~label].mean(0)])
+    pooled = within.T @ within / 238
+    want = np.linalg.solve(pooled, t[label].mean(0) - t[~label].mean(0))
+    assert np.allclose(w, want / np.sqrt(want @ pooled @ want))
+    assert not project.discriminant(low, low).any()

@@ -158,7 +158,7 @@ def fit_logistic(
     """Fit one model per named subset of feature positions; returns [intercept, w...] per subset.
 
     ``train`` holds (features array, label) rows; ``weights`` maps label to class weight
-    (balanced when omitted).
+    (balanced when omitted). Rows of a single label give models that always predict it.
     """
     return _timed_fit(train, subsets, weights, max_iter, features)[0]
 
@@ -166,6 +166,9 @@ def fit_logistic(
 def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]:
     """Coefficients and seconds of each subset's model."""
     bw = balanced_weights(train)
+    if len(bw) == 1:
+        side = 1.0 if 1 in bw else -1.0
+        return {k: np.array([side] + [0.0] * len(pos)) for k, pos in subsets.items()}, dict.fromkeys(subsets, 0.0)
     weights = weights or {k: w for k, (_, w) in bw.items()}
     data = _fit_frame(train, weights, sum(n for n, _ in bw.values()), features)
     try:
@@ -176,12 +179,15 @@ def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]
         data.unpersist()
 
 
+def dot(features: Column, weights: np.ndarray) -> Column:
+    """Sum of an array column's elements times ``weights``, as one JVM expression."""
+    w = F.array(*[F.lit(float(v)) for v in weights])
+    return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+
+
 def margin_expr(coef: np.ndarray, positions: list[int], features: str = "features") -> Column:
     """b + sum_j w_j * x[pos_j] as one JVM expression."""
-    w = F.array(*[F.lit(float(v)) for v in coef[1:]])
-    x = select_positions(features, positions)
-    dot = F.aggregate(F.zip_with(x, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-    return F.lit(float(coef[0])) + dot
+    return F.lit(float(coef[0])) + dot(select_positions(features, positions), coef[1:])
 
 
 def predict(df: DataFrame, coef: np.ndarray, positions: list[int], features: str = "features") -> DataFrame:

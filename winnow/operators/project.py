@@ -189,6 +189,23 @@ def pca_from_moments(mom: Moments, k: int = 10) -> PCAFit:
     return PCAFit(LinearProjection(mom.mean, orient(v)), np.maximum(w, 0.0), float(np.trace(mom.cov)))
 
 
+# ---------------------------------------------------------------- linear discriminant
+
+
+def discriminant(low: Moments, high: Moments) -> np.ndarray:
+    """Direction along which two classes differ most against their spread within.
+
+    It is the pooled covariance's pseudo-inverse times the difference of the means, scaled so
+    that the pooled variance along it is 1. Equal means give a direction of zeros.
+    """
+    pooled = (low.n * low.cov + high.n * high.cov) / max(low.n + high.n - 2, 1)
+    values, vectors = np.linalg.eigh(pooled)
+    kept = values > 1e-9 * values.max()
+    along = vectors[:, kept].T @ (high.mean - low.mean)
+    spread = math.sqrt(float(np.sum(along**2 / values[kept])))
+    return vectors[:, kept] @ (along / values[kept]) / (spread or 1.0)
+
+
 # ---------------------------------------------------------------- factor analysis
 
 

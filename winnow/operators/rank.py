@@ -77,8 +77,11 @@ def forest_order(
     and thresholds come from up to ``max_bins`` candidate splits per feature. Each split
     considers floor(sqrt(d)) features. The forest is fitted on the first ``max_rows`` rows in
     a seeded hash order, dealt to a fixed number of partitions and sorted there: bootstrap
-    draws depend on a row's place, so only this makes the order repeatable.
+    draws depend on a row's place, so only this makes the order repeatable. Rows of a single
+    label leave nothing to split on, so all features score 0.
     """
+    if len(weights) < 2:
+        return _order_frame(train.sparkSession, names, [0.0] * len(names), int)
     from pyspark.ml.classification import RandomForestClassifier
     from pyspark.ml.functions import array_to_vector
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Aim for about this many rows per hash prefix; the ids of one are ranked together.
@@ -94,6 +94,25 @@ def stratified_split(
     return points.withColumn("is_test", _below_cut_off(points, f"{seed}:", quotas, "label"))
 
 
+def numbered(rows: DataFrame, seed_text: str, strata: str = "label") -> DataFrame:
+    """Add ``place``: each row's place from 0 within its stratum, in hash order.
+
+    Rows are ranked within hash prefixes, and the rows of earlier prefixes are added from
+    their counts, so no task ranks a whole stratum.
+    """
+    bucket = F.substring(_hash(seed_text), 1, _prefix_len(rows.count()))
+    dealt = rows.withColumn("_bucket", bucket)
+    before = Window.partitionBy(strata).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = dealt.groupBy(strata, "_bucket").agg(F.count("*").alias("_n"))
+    earlier = counts.select(strata, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier"))
+    inside = F.row_number().over(Window.partitionBy(strata, "_bucket").orderBy(_hash(seed_text), "id"))
+    return (
+        dealt.join(earlier, [strata, "_bucket"])
+        .withColumn("place", F.col("_earlier") + inside - 1)
+        .select(*rows.columns, "place")
+    )
+
+
 def exact_sample(rows: DataFrame, fraction: float = 0.2, seed: int = 42) -> DataFrame:
     """Exactly ``round(fraction * n)`` rows (half to even), unstratified, by seeded hash rank.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 import time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,21 +240,57 @@ def split_from(silver: DataFrame) -> DataFrame:
     return split.stratified_split(stored(prep.usable(prep.school_points(silver)), "usable-scores"), 0.25, SEED)
 
 
+def order_positions(sp: DataFrame) -> dict[str, list[int]]:
+    """Descriptor positions in each method's order, fitted on the train rows."""
+    by_method: dict[str, list[tuple[int, int]]] = {}
+    for r in _feature_orders(sp.sparkSession, sp).select("method", "rank", "pos").collect():
+        by_method.setdefault(r["method"], []).append((r["rank"], r["pos"]))
+    return {m: [p for _, p in sorted(v)] for m, v in by_method.items()}
+
+
 def method_sweeps(sp: DataFrame) -> dict[str, DataFrame]:
     """Per-method sweeps over every prefix of the three orders, one batched fit for all."""
     spark = sp.sparkSession
-    orders = _feature_orders(spark, sp).select("method", "rank", "pos").collect()
-    by_method: dict[str, list[tuple[int, int]]] = {}
-    for r in orders:
-        by_method.setdefault(r["method"], []).append((r["rank"], r["pos"]))
-    positions = {m: [p for _, p in sorted(v)] for m, v in by_method.items()}
-    rows = sweep_orders(sp, positions)
+    rows = sweep_orders(sp, order_positions(sp))
     return {
         m: spark.createDataFrame([r for r in rows if r[0] == m], SWEEP_SCHEMA)
         for m in (METHOD_RANDOM, METHOD_VARIANCE, METHOD_FOREST)
     }
 
 
+FOLDS = 5
+
+
+def cross_validate_selection(spark: SparkSession, root: str) -> DataFrame:
+    """How many descriptors to keep by each method, chosen without looking at test rows.
+
+    Orders and classifiers are fitted on all but one fold of the train rows and scored on that
+    fold. Each method's best mean F1 (fewest descriptors on ties) is then fitted on all train
+    rows and scored once on the test rows.
+    """
+    sp = split_points(spark, root)
+    numbered = stored(split.numbered(sp.where(~F.col("is_test")), f"{SEED}:"), "numbered-rows")
+    found: dict[tuple[str, int], list[float]] = {}
+    for fold in range(FOLDS):
+        parted = numbered.withColumn("is_test", F.col("place") % FOLDS == fold)
+        for method, n, _, f1, _ in sweep_orders(parted, order_positions(parted)):
+            found.setdefault((method, n), []).append(f1)
+    mean = {k: statistics.fmean(v) for k, v in found.items()}
+    chosen = {}
+    for method in {m for m, _ in mean}:
+        best = max(v for (m, _), v in mean.items() if m == method)
+        chosen[method] = min(n for (m, n), v in mean.items() if m == method and v >= best - 1e-9)
+    orders = order_positions(sp)
+    tested = logistic.sweep(sp, {m: orders[m][:n] for m, n in chosen.items()})
+    rows = [
+        (m, n, mean[m, n], statistics.stdev(v), n == chosen[m], tested[m]["f1"] if n == chosen[m] else None)
+        for (m, n), v in found.items()
+    ]
+    return spark.createDataFrame(
+        rows, "method string, n_features long, f1_mean double, f1_std double, chosen boolean, test_f1 double"
+    )
+
+
 def union_frames(frames: list[DataFrame]) -> DataFrame:
     """Stack result frames by column name, keeping every row."""
     out = frames[0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ GOLD_PROJECTION = "gold_projection"
 METHOD_PCA = "PCA"
 METHOD_KPCA = "KernelPCA"
 METHOD_FA = "FactorAnalysis"
+METHOD_LDA = "LDA"
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
@@ -288,6 +290,40 @@ def compare_projection(spark: SparkSession, root: str, namespace: str = DEFAULT_
     return overwrite_table(gold, namespace, GOLD_PROJECTION)
 
 
+def lda_project(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Every usable snapshot on its linear discriminant, with the prediction made from that alone.
+
+    Accuracy, F1 and run time over the test rows are stored as a gold table of their own.
+    """
+    start = time.perf_counter()
+    scaled = standard_scale(spark, root)
+    d = len(feature_names(spark, root))
+    low, high = (project.moments(_train(scaled).where(F.col("label") == label), d) for label in (0, 1))
+    component = logistic.dot(F.col("features"), project.discriminant(low, high))
+    projected = stored(scaled.select("id", "is_test", "label", F.array(component).alias("components")), "projected-rows")
+    r = score_components(projected, 1)
+    row = (METHOD_LDA, r["accuracy"], r["f1"], time.perf_counter() - start)
+    overwrite_table(spark.createDataFrame([row], PROJECTION_SCHEMA), namespace, "gold_projection_lda")
+    return logistic.predict(projected, r["coef"], [0], "components").select(
+        "id", "is_test", "label", F.col("components")[0].alias("component"), "prediction"
+    )
+
+
+def fit_scorer(spark: SparkSession, root: str) -> np.ndarray:
+    """Intercept and weights that score raw snapshot features.
+
+    They are the scaler, the principal components and the classifier on those, multiplied out.
+    """
+    sp = split_points(spark, root)
+    scaler = scale.fit_standard(_train(sp))
+    scaled = stored(scaler.apply(sp), "scaled-rows")
+    pca = fit_pca(scaled, len(scaler.shift)).projection
+    coef = score_components(stored(pca.apply(scaled), "projected-rows"), pca.matrix.shape[1])["coef"]
+    weights = pca.matrix @ coef[1:]
+    raw_weights = weights / np.array(scaler.divisor)
+    return np.array([coef[0] - pca.mean @ weights - np.array(scaler.shift) @ raw_weights, *raw_weights])
+
+
 def compare_projection_narrow(spark: SparkSession, root: str) -> DataFrame:
     """The three-projector comparison on the standardised 24 descriptors."""
     from winnow.plans import school

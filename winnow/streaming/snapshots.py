@@ -1,6 +1,6 @@
 """Structured Streaming jobs over snapshot files as they land in a folder.
 
-Both jobs keep their progress in a checkpoint folder: a restarted query resumes from the
+All jobs keep their progress in a checkpoint folder: a restarted query resumes from the
 last committed file offsets (and, for counts, the saved aggregation state), so no file is
 read twice and no row is lost or counted twice. ``availableNow`` processes everything that
 has landed and stops, which suits scheduled runs; the same queries run continuously with a
@@ -9,12 +9,15 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from winnow.operators import prep
-from winnow.sources.tables import DEFAULT_NAMESPACE, ensure_namespace, qualified, table_path
+from winnow.functions.columns import all_present
+from winnow.operators import logistic, prep
+from winnow.sources.tables import DEFAULT_NAMESPACE, ensure_namespace, overwrite_table, qualified, table_path
 
 # Files read per micro-batch; bounds batch size when a backlog has built up.
 MAX_FILES_PER_TRIGGER = 64
@@ -51,6 +54,37 @@ def ingest_snapshots(
     return spark.table(qualified(namespace, table))
 
 
+def score_snapshots(
+    spark: SparkSession, landing: str, schema: StructType, checkpoint: str, scorer: Sequence[float],
+    namespace: str = DEFAULT_NAMESPACE, table: str = "swarm_snapshot_scores_stream",
+) -> DataFrame:
+    """Predict flocking for every landed snapshot; returns (snapshot_id, margin, prediction).
+
+    ``scorer`` is an intercept and one weight per feature, fitted beforehand. Snapshots with a
+    missing feature pass through the same stream without a margin, so that files are read once;
+    their ids are listed in the table of that name with ``_quarantine`` added.
+    """
+    ensure_namespace(spark, namespace)
+    name = qualified(namespace, table)
+    points = prep.swarm_points(_source(spark, landing, schema))
+    margin = F.when(all_present("features"), F.lit(float(scorer[0])) + logistic.dot(F.col("features"), scorer[1:]))
+    query = (
+        points.select(F.col("id").alias(prep.SWARM_ID), margin.alias("margin"))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .option("path", table_path(spark, namespace, table))
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .toTable(name)
+    )
+    query.awaitTermination()
+    spark.catalog.refreshTable(name)
+    rows = spark.table(name)
+    unscored = rows.where("margin is null").select(prep.SWARM_ID, F.lit("missing_feature").alias("reason"))
+    overwrite_table(unscored, namespace, f"{table}_quarantine")
+    return rows.where("margin is not null").withColumn("prediction", (F.col("margin") > 0).cast("int"))
+
+
 def _label(df: DataFrame) -> DataFrame:
     flock = F.col(prep.SWARM_LABEL)
     return df.select(F.when(flock.isNotNull() & ~F.isnan(flock), flock.cast("int")).alias("label"))
