@@ -105,6 +105,24 @@ def test_neighbours_find_nearly_all_and_score_exactly(spark):
         assert np.allclose([s for _, s in found], [x[q].astype(float) @ x[i].astype(float) for i, _ in found], rtol=1e-12)
 
 
+def test_neighbours_are_found_among_many_lists(spark):
+    x = np.random.default_rng(4).normal(size=(6000, 32)).astype(np.float32)
+    vectors = [(i, v.tolist()) for i, v in enumerate(x)]
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<float>").repartition(4)
+    out = neighbors.nearest_neighbors(frame, frame.where("vec_id % 20 = 0"), top=20, list_rows=6).collect()
+    want = plain.nearest(vectors, list(range(0, 6000, 20)), 20)
+    true = {(q, i) for q, found in want.items() for i, _ in found}
+    assert len(out) == len(true) and len(true & {(r.query_id, r.vec_id) for r in out}) / len(true) > 0.9
+
+
+def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
+    vectors = [(i, [1.0, *map(float, f"{i:09b}")]) for i in range(400)]
+    frame = spark.createDataFrame(vectors[::-1], "vec_id long, embedding array<float>")
+    query = spark.createDataFrame([(1000, [1.0] + [0.0] * 9)], frame.schema)
+    out = neighbors.nearest_neighbors(frame, query, top=20, list_rows=400).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in out] == [(i, 1.0) for i in range(20)]
+
+
 def test_few_vectors_give_all_candidates(spark):
     rows = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0]), (2, [0.0, 0.0]), (None, [1.0, 2.0])], "vec_id long, embedding array<float>")
     out = neighbors.nearest_neighbors(rows, rows).orderBy("query_id").collect()

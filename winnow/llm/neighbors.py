@@ -6,6 +6,9 @@ about as close. A graph that links each centroid to its neighbours is searched i
 find the lists of a vector or query; a query reads those whose distance is within a ratio of
 the nearest one's. Lists are compared block by block with the queries that chose them.
 
+How many lists a query must read depends on the vectors and grows with their number. It is
+measured: some queries are compared with all vectors, and their true neighbours show it.
+
 Vectors get one more component that makes all of them equally long, so that the nearest by
 distance is the one with the largest inner product. Equal vectors are searched once.
 """
@@ -26,6 +29,7 @@ MAX_SAMPLE = 20_000
 LIST_ROWS = 200
 MAX_LISTS = 4096
 BLOCK_ROWS = 16_384
+TEST_QUERIES = 128
 
 
 def usable(vector: Column) -> Column:
@@ -88,8 +92,13 @@ class CentroidGraph:
         """Numbers and distances of about the ``beam`` centroids nearest to each row, in order.
 
         The best centroids not yet visited are replaced by themselves and their neighbours
-        until a whole beam has been visited. Unused places have infinite distance.
+        until a whole beam has been visited. Unused places have infinite distance. For a beam
+        that holds much of the centroids, comparing all of them is exact and takes less work.
         """
+        if beam > len(self.centroids) // 16:
+            far = _distances(x, self.centroids)
+            ids = np.argsort(far, axis=1)[:, :beam]
+            return ids, np.sqrt(np.take_along_axis(far, ids, 1))
         rows = np.arange(len(x))[:, None]
         ids = np.tile(self.entries, (len(x), 1))
         far = self._to(x, ids)
@@ -119,30 +128,87 @@ class CentroidGraph:
         )
 
 
+def _lengthened(x: np.ndarray, longest: float, query: bool) -> np.ndarray:
+    """Rows with the component that makes all vectors equally long; it is zero for queries."""
+    rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0))
+    return np.hstack([x, rest[:, None]])
+
+
+def _within(far: np.ndarray, nearest: np.ndarray, ratio: float) -> np.ndarray:
+    return np.isfinite(far) & (far <= ratio * np.maximum(nearest, 1e-12))
+
+
+def _chosen(graph: CentroidGraph, x: np.ndarray, beam: int, ratio: float, most: int) -> list[np.ndarray]:
+    """Lists of each row: those within ``ratio`` of the nearest centroid's distance, at most ``most``."""
+    ids, far = graph.search(x, beam)
+    near = _within(far, far[:, :1], ratio)
+    near[:, most:] = False
+    return [row[keep] for row, keep in zip(ids.astype(np.int32), near)]
+
+
 def _lists(vector: Column, graph, longest: float, beam: int, ratio: float, most: int, query: bool) -> Column:
-    """Lists of a vector: those within ``ratio`` of the nearest centroid's distance, at most ``most``."""
 
     @F.pandas_udf("array<int>")
     def lists(vectors: pd.Series) -> pd.Series:
         found = []
         for i in range(0, len(vectors), 1024):
             x = np.stack(vectors.iloc[i : i + 1024].to_numpy()).astype(np.float64)
-            rest = np.zeros(len(x)) if query else np.sqrt(np.maximum(longest**2 - (x * x).sum(1), 0))
-            ids, far = graph.value.search(np.hstack([x, rest[:, None]]), beam)
-            near = np.isfinite(far) & (far <= ratio * far[:, :1] + 1e-12)
-            near[:, most:] = False
-            found += [row[keep] for row, keep in zip(ids.astype(np.int32), near)]
+            found += _chosen(graph.value, _lengthened(x, longest, query), beam, ratio, most)
         return pd.Series(found, dtype=object)
 
     return lists(vector)
 
 
+def _true_neighbors(vectors: DataFrame, queries: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of a few queries and the ``top`` other vectors nearest to each, from a comparison with all."""
+
+    def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scores, found = np.empty((len(queries), 0)), np.empty((len(queries), 0, queries.shape[1]))
+        for frame in frames:
+            if not len(frame):
+                continue
+            v = np.stack(frame["vector"].to_numpy()).astype(np.float64)
+            new = queries @ v.T
+            order = np.argsort(-new, axis=1)[:, : top + 1]
+            scores = np.hstack([scores, np.take_along_axis(new, order, 1)])
+            found = np.hstack([found, v[order]])
+            order = np.argsort(-scores, axis=1)[:, : top + 1]
+            scores, found = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order[:, :, None], 1)
+        rows = np.repeat(np.arange(len(queries)), scores.shape[1])
+        yield pd.DataFrame({"row": rows, "score": scores.ravel(), "vector": list(found.reshape(len(rows), -1))})
+
+    place = F.row_number().over(Window.partitionBy("row").orderBy(F.col("score").desc()))
+    all_best = vectors.select("vector").mapInPandas(best, "row int, score double, vector array<double>")
+    pairs = all_best.withColumn("place", place).where(F.col("place") <= top + 1).select("row", "vector").collect()
+    pairs = [(i, v) for i, v in pairs if not np.array_equal(queries[i], v)]
+    return np.array([i for i, _ in pairs], int), np.array([v for _, v in pairs], np.float64)
+
+
+def lists_to_read(
+    graph: CentroidGraph, queries: np.ndarray, rows: np.ndarray, filed: list[np.ndarray], recall: float, ratio: float
+) -> tuple[int, float]:
+    """How many lists, and within which ratio, queries must read to find the share ``recall`` of their neighbours.
+
+    Neighbour i belongs to the query in row ``rows[i]`` and is filed under the lists
+    ``filed[i]``. Where lists within ``ratio`` do not hold enough of them, the ratio is lifted.
+    """
+    ids, far = graph.search(queries, len(graph.centroids))
+    places = np.argsort(ids, axis=1)
+    first = np.array([places[i, lists].min() for i, lists in zip(rows, filed)])
+    enough = int(np.ceil(recall * len(first))) - 1
+    read = np.sort(first[_within(far[rows, first], far[rows, 0], ratio)])
+    if len(read) > enough:
+        return int(read[enough]) + 1, ratio
+    return int(np.sort(first)[enough]) + 1, np.inf
+
+
 def _compare(top: int):
-    """Best ``top`` of a block's vectors for each query that reads its list."""
+    """Best ``top`` of a block's vectors for each query that reads its list; ties go to the smallest id."""
 
     def compare(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(vectors):
             return pd.DataFrame({"query": [], "found": [], "score": []})
+        vectors = vectors.sort_values(["least", "name"])
         v = np.stack(vectors["vector"].to_numpy()).astype(np.float64)
         names, parts = vectors["name"].to_numpy(), []
         for i in range(0, len(queries), 256):
@@ -169,7 +235,7 @@ def _search(queries: DataFrame, filed: DataFrame, top: int) -> DataFrame:
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         mine = F.pmod(F.xxhash64("name"), F.col(own)).cast("int").alias(own)
         return rows.join(plan, "list").select(
-            "list", "name", "vector", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+            *rows.columns, mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
         )
 
     keys = ["list", "blocks", "shares"]
@@ -191,6 +257,7 @@ def nearest_neighbors(
     replica_ratio: float = 1.15,
     probes: int = 48,
     probe_ratio: float = 1.6,
+    recall: float = 0.95,
 ) -> DataFrame:
     """The ``top`` vectors with the largest inner product for each query, other than itself.
 
@@ -199,7 +266,8 @@ def nearest_neighbors(
     candidates all are returned, and without candidates the query has no rows. Rows without
     an id or a usable vector take no part. Where an id has several vectors, its best score
     counts. Clusters are fitted on about ``max_sample`` distinct vectors chosen by hash, and
-    every vector is filed under up to ``replicas`` lists.
+    every vector is filed under up to ``replicas`` lists. A query reads up to ``probes`` lists,
+    or more where test queries need more to find the share ``recall`` of their true neighbours.
     """
     spark = vectors.sparkSession
 
@@ -231,13 +299,21 @@ def nearest_neighbors(
     picked = distinct.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 30)) <= int(share * (1 << 30)))
     sample = np.array([r[0] for r in picked.select("vector").orderBy("vector").collect()], np.float64)
     sample = sample if len(sample) else np.array([distinct.first()["vector"]], np.float64)
-    rest = np.sqrt(np.maximum(longest**2 - (sample**2).sum(1), 0))
-    centroids = balanced_centroids(np.hstack([sample, rest[:, None]]), int(np.clip(n // list_rows, 1, MAX_LISTS)))
+    centroids = balanced_centroids(_lengthened(sample, longest, False), int(np.clip(n // list_rows, 1, MAX_LISTS)))
     graph = spark.sparkContext.broadcast(CentroidGraph.build(centroids))
 
     places = _lists(F.col("vector"), graph, longest, 16, replica_ratio, replicas, False)
-    filed = stored(distinct.select("name", "vector", F.explode(places).alias("list")), "posting-lists")
+    least = F.col("ids")[0].alias("least")
+    filed = stored(distinct.select("name", "vector", least, F.explode(places).alias("list")), "posting-lists")
     once = asked.select("name", "vector").dropDuplicates(["name"])
+    if len(centroids) > probes:
+        tests = np.array([r[0] for r in once.orderBy("name").limit(TEST_QUERIES).select("vector").collect()], np.float64)
+        rows, near = _true_neighbors(distinct, tests, top) if len(tests) else ([], [])
+        if len(rows):
+            homes = _chosen(graph.value, _lengthened(near, longest, False), 16, replica_ratio, replicas)
+            asking = _lengthened(tests, longest, True)
+            needed, probe_ratio = lists_to_read(graph.value, asking, rows, homes, recall, probe_ratio)
+            probes = max(probes, needed)
     reads = _lists(F.col("vector"), graph, longest, 2 * probes, probe_ratio, probes, True)
     found = stored(_search(once.select("name", "vector", F.explode(reads).alias("list")), filed, top + 1), "found")
 

@@ -3,13 +3,12 @@
 Some patterns are evidence enough by themselves: an assignment to a password or token, an
 access key with its fixed prefix, a long hexadecimal string. Account names, random-looking
 strings and endpoints are not. They are reported only where an identifier and a secret stand
-close together. For that, the parts of a text are joined with half-overlapping stretches of
-it, the scopes, and a scope counts when it holds both.
+close together, by the distance between the two, wherever in the text they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from winnow.functions.session import stored
@@ -60,27 +59,33 @@ def spans(text: Column, place: int) -> Column:
 
 
 def _linked(parts: DataFrame, scope_chars: int) -> DataFrame:
-    """Weak spans of each text that share a scope with both an identifier and a secret."""
-    half = scope_chars // 2
+    """Weak spans of each text within ``scope_chars`` of an identifier and a secret that are as near each other.
+
+    Going through a text by start, each identifier or secret is paired with the counterpart
+    before it that reaches furthest. A pair spans the gap from ``left``, where the first of the
+    two ends, to ``right``, where the later one starts. The pairs nearest to a weak span on
+    either side decide, so the work grows with the number of spans and not of pairs.
+    """
     part = parts.select("id", "text_key", F.explode(F.concat("base", "weak")).alias("span"))
-    first, last = F.floor(F.col("span.start") / half), F.floor((F.col("span.end") - 1) / half)
-    placed = part.select("id", "text_key", "span", F.explode(F.sequence(first - 1, last)).alias("scope"))
-    kind = F.col("span.place")
-    names = [KINDS.index(k) for k in ("access", "identifier")]
-    secrets = [KINDS.index(k) for k in ("assign", "hex", "random")]
-    scopes = (
-        placed.groupBy("id", "text_key", "scope")
-        .agg(F.bool_or(kind.isin(names)).alias("named"), F.bool_or(kind.isin(secrets)).alias("secret"))
-        .where("named and secret")
-    )
-    weak = placed.where(kind >= len(BASE)).alias("p")
-    same = (
-        F.col("p.id").eqNullSafe(F.col("s.id"))
-        & (F.col("p.text_key") == F.col("s.text_key"))
-        & (F.col("p.scope") == F.col("s.scope"))
+    start, end, kind = (F.col(f"span.{name}") for name in ("start", "end", "place"))
+    named = kind.isin([KINDS.index(k) for k in ("access", "identifier")])
+    secret = kind.isin([KINDS.index(k) for k in ("assign", "hex", "random")])
+    # Parts with the same start see each other, since frames by range include equals.
+    text = Window.partitionBy("id", "text_key")
+    forward, backward = text.orderBy(start), text.orderBy(start.desc())
+    counterpart = F.when(named, F.max(F.when(secret, end)).over(forward)).when(
+        secret, F.max(F.when(named, end)).over(forward)
     )
-    inside = weak.join(scopes.alias("s"), same, "left_semi")
-    return inside.groupBy("id", "text_key").agg(F.collect_set("span").alias("linked"))
+    left = F.when(counterpart.isNotNull(), F.least(counterpart, end))
+    paired = part.withColumn("left", left).withColumn("left", F.when(start - F.col("left") <= scope_chars, F.col("left")))
+    near = paired.select(
+        "id",
+        "text_key",
+        "span",
+        F.max("left").over(forward).alias("before"),
+        F.min(F.when(F.col("left").isNotNull(), start)).over(backward).alias("after"),
+    ).where((kind >= len(BASE)) & ((start - F.col("before") <= scope_chars) | (F.col("after") - end <= scope_chars)))
+    return near.groupBy("id", "text_key").agg(F.collect_set("span").alias("linked"))
 
 
 def find_secrets(
