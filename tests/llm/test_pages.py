@@ -115,6 +115,13 @@ def test_neighbours_are_found_among_many_lists(spark):
     assert len(out) == len(true) and len(true & {(r.query_id, r.vec_id) for r in out}) / len(true) > 0.9
 
 
+def test_true_neighbours_are_found_beside_empty_partitions(spark):
+    frame = spark.createDataFrame([([1.0, 0.0],), ([0.5, 1.0],), ([0.0, 1.0],)], "vector array<double>")
+    spread = frame.union(frame.where("size(vector) = 0")).repartition(8)
+    rows, near = neighbors._true_neighbors(spread, np.array([[1.0, 0.0]]), 1)
+    assert rows.tolist() == [0] and near.tolist() == [[0.5, 1.0]]
+
+
 def test_ties_between_different_vectors_go_to_the_smaller_id(spark):
     vectors = [(i, [1.0, *map(float, f"{i:09b}")]) for i in range(400)]
     frame = spark.createDataFrame(vectors[::-1], "vec_id long, embedding array<float>")

@@ -174,6 +174,8 @@ def _true_neighbors(vectors: DataFrame, queries: np.ndarray, top: int) -> tuple[
             found = np.hstack([found, v[order]])
             order = np.argsort(-scores, axis=1)[:, : top + 1]
             scores, found = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order[:, :, None], 1)
+        if not scores.size:
+            return
         rows = np.repeat(np.arange(len(queries)), scores.shape[1])
         yield pd.DataFrame({"row": rows, "score": scores.ravel(), "vector": list(found.reshape(len(rows), -1))})
 
