@@ -6,6 +6,9 @@ model minimises the non-negative unbiased risk of positive-unlabelled learning:
 trusted texts as good, weighted by the prior, plus the loss of unlabelled texts as bad less
 the share that hidden good texts contribute to it. That difference estimates the loss on bad
 texts; where it falls below zero the model has overfitted, and the step goes the other way.
+
+Where labels of both classes exist, the labelled texts are the sample and the prior is counted.
+With trusted texts alone, documents are sampled and the prior is estimated from scores.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SAMPLE = 20_000
+MIN_TRUSTED = 10
 
 # Character classes: 0 other control, 1 white space, 2 digit, 3 upper case, 4 lower case,
 # 5 sentence mark, 6 other ASCII mark, 7 part of a non-ASCII character.
@@ -95,6 +99,22 @@ def fit_positive_unlabelled(
     return weights, float(b - mean @ weights)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among the unlabelled, from scores of rows that the scoring model has not seen.
+
+    Above any score, the share of unlabelled texts is at least the prior times that of trusted
+    ones, and equals it where only good texts score so high. The score with the smallest upper
+    bound of the ratio is taken, which avoids scores that few texts reach.
+    """
+    weights, _ = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.1)
+    p, u = np.sort(positive[1::2] @ weights), np.sort(unlabelled[1::2] @ weights)
+    above_p = 1 - np.searchsorted(p, p) / len(p)
+    above_u = 1 - np.searchsorted(u, p) / len(u)
+    slack = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(u))
+    best = np.argmin((above_u + slack) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 1e-3, 1))
+
+
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -107,7 +127,8 @@ def fit_quality_model(
 
     The sample is chosen by a hash of the id, so it does not depend on partitioning. The
     class prior is the share of good texts in it. Ids with contradicting labels are left
-    out, as are rows without an id or label.
+    out, as are rows without an id or label. If all labels are good, about ``max_sample``
+    documents serve as unlabelled texts; that takes ``MIN_TRUSTED`` good texts at least.
     """
     known = (
         labels.groupBy(id_col).agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other")
@@ -123,6 +144,14 @@ def fit_quality_model(
     rows = texts.select("label", F.xxhash64(text_col).alias("key"), featurise(text_col).alias("x")).toPandas()
     rows = rows.sort_values(["key", "label"])
     good = rows["label"].to_numpy() == 1
+    if good.all() and len(rows) >= MIN_TRUSTED:
+        share = min(1.0, max_sample / max(docs.count(), 1))
+        drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+        others = drawn.select(F.xxhash64(text_col).alias("key"), featurise(text_col).alias("x")).toPandas()
+        if len(others) >= MIN_TRUSTED:
+            p, u = (np.stack(r["x"].to_numpy()).astype(np.float64) for r in (rows, others.sort_values("key")))
+            prior = estimate_prior(p, u)
+            return QualityModel(*fit_positive_unlabelled(p, u, prior), prior)
     if not good.any() or good.all():
         prior = float(good.mean()) if len(rows) else 0.5
         return QualityModel(np.zeros(N_FEATURES), float(np.log((prior + 1e-3) / (1 - prior + 1e-3))), prior)
