@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import string
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnow.functions.session import ensure_checkpoint_dir
-from winnow.llm import decontaminate, lines, neighbors, packing, quality, secrets, simhash, warc
+from winnow.llm import (
+    decontaminate, fingerprints, lines, merkle, neighbors, packing, phrases, quality, secrets, simhash, warc,
+)
 from winnow.sources.raw import read_table
 
 HOLDOUT_FOLDS = 5
@@ -87,3 +90,29 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines dropped from every document as shared by many, and a checksum of what is left."""
     kept = lines.drop_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def dataset_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Proof that each document belongs to the hash tree over all, with every third one altered since.
+
+    The alteration lowers the letters A-Z of the texts whose id has a CRC-32 that 3 divides.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    picked = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    now = {"text": F.when(picked, lowered).otherwise(F.col("text"))}
+    proved = merkle.prove_rows(docs, ["doc_id", "source", "lang", "n_chars", "text"], "doc_id", "lang", now)
+    digests = [merkle.as_text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root", "folded_root")]
+    return proved.select("doc_id", *digests, F.sha2(merkle.as_text(F.col("proof")), 256).alias("proof_sha256"), "verified")
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Weighted-vocabulary fingerprints of every document and of an edited copy, and how alike they are."""
+    found = fingerprints.compare_with_edits(read_table(spark, sf_dir, "documents"))
+    marks = ("fingerprint", "edited_fingerprint")
+    return found.withColumns({c: fingerprints.as_text(F.col(c)) for c in marks})
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most strongly."""
+    return phrases.find_collocations(read_table(spark, sf_dir, "documents"))
