@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from winnow.llm.order import cell_of
 
-SAMPLES = 32
+SAMPLES = 64
 # Words are runs of anything but ASCII white space, marks and control characters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _ROWS_PER_CELL = 500

@@ -37,7 +37,7 @@ def cell_of(rows: DataFrame, key: str, rows_per_cell: int) -> Column:
     )
 
 
-def numbered(rows: DataFrame, group: str, key: str, then: str, rows_per_cell: int = 100_000) -> DataFrame:
+def numbered(rows: DataFrame, group: str, key: str, then: str, rows_per_cell: int = 10_000) -> DataFrame:
     """Add ``place``: each row's place from 0 within its group, ascending by ``key`` and ``then``.
 
     Rows of one group are ranked per cell, and the rows in earlier cells are added from their

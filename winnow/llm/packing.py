@@ -11,8 +11,8 @@ one would exceed its capacity, the batch gets another window and is divided anew
 from __future__ import annotations
 
 import base64
-import functools
 import heapq
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -34,16 +34,30 @@ _SPACES = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 
 
 class Tokenizer:
-    """Token ids of texts by a byte-pair rank file."""
+    """Token ids of texts by a byte-pair rank file and the added tokens of the tokenizer file beside it."""
 
     def __init__(self, ranks_path: str):
+        description = os.path.splitext(ranks_path)[0] + ".json"
+        self._added = {}
+        if os.path.exists(description):
+            with open(description, encoding="utf-8") as f:
+                self._added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._cuts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if longest_first else None
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self._texts = tiktoken.Encoding("texts", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> list[int]:
-        """Ids of a text; strings that name special tokens are ordinary text.
+        """Ids of a text. Added tokens are cut out first, and the texts between them are encoded each by itself."""
+        parts = self._cuts.split(text) if self._cuts else [text]
+        if len(parts) == 1:
+            return self._encode(text)
+        return [i for part in parts for i in ([self._added[part]] if part in self._added else self._encode(part))]
+
+    def _encode(self, text: str) -> list[int]:
+        """Ids of a text without added tokens.
 
         The split pattern takes a run of white space but for its last character as one piece.
         Very long runs are cut out here at those places and encoded whole.
@@ -57,11 +71,6 @@ class Tokenizer:
         return ids + self._texts.encode_ordinary(text[at:])
 
 
-@functools.cache
-def _tokenizer(ranks_path: str) -> Tokenizer:
-    return Tokenizer(ranks_path)
-
-
 def partition(sizes: list[int], k: int) -> list[list[int]]:
     """Divide item numbers among k sets of nearly equal total size (multiway differencing).
 
@@ -175,7 +184,8 @@ def pack_documents(
     is that id alone. Repeated rows are packed as often as they occur, and no rows give no
     sequences. Documents of at least a window fill whole windows first; only their rest is
     mixed with others. ``ranks_path`` is a byte-pair rank file that every executor can open,
-    by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names. If a tokenizer
+    file of the same name but ending in ``.json`` lies beside it, its added tokens count.
     """
     ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     id_type = docs.schema[id_col].dataType.simpleString()
@@ -183,7 +193,7 @@ def pack_documents(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        tokenizer = _tokenizer(ranks_path)
+        tokenizer = Tokenizer(ranks_path)
         packer = _Packer(capacity, piece_tokens, batch_windows, TaskContext.get().partitionId() << 33)
         columns = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         rows: list[tuple] = []

@@ -1,14 +1,12 @@
 """Text quality scores learned from trusted good texts and unlabelled ones.
 
-Only texts labelled good are trusted. The rest of the sample, whatever its label, serves as
-unlabelled web text in which good texts occur at the rate of the class prior. The linear
-model minimises the non-negative unbiased risk of positive-unlabelled learning: the loss of
-trusted texts as good, weighted by the prior, plus the loss of unlabelled texts as bad less
-the share that hidden good texts contribute to it. That difference estimates the loss on bad
-texts; where it falls below zero the model has overfitted, and the step goes the other way.
-
-Where labels of both classes exist, the labelled texts are the sample and the prior is counted.
-With trusted texts alone, documents are sampled and the prior is estimated from scores.
+Only texts labelled good are trusted; labels of bad texts are never read. A sample of all
+documents serves as unlabelled web text, in which good texts occur at an unknown rate, the
+class prior, that is estimated from scores. The linear model minimises the non-negative
+unbiased risk of positive-unlabelled learning: the loss of trusted texts as good, weighted by
+the prior, plus the loss of unlabelled texts as bad less the share that hidden good texts
+contribute to it. That difference estimates the loss on bad texts; where it falls below zero
+the model has overfitted, and the step goes the other way.
 """
 
 from __future__ import annotations
@@ -31,7 +29,7 @@ _CLASS = np.array(
      else 4 if chr(b).islower() else 5 if chr(b) in ".,;:?'\"-()" else 6 if b > 32 else 0 for b in range(256)],
     np.intp,
 )
-N_FEATURES = 64 + 128 + 6
+N_FEATURES = 64 + 128 + 5
 
 
 def features(text: str | None) -> np.ndarray:
@@ -47,13 +45,13 @@ def features(text: str | None) -> np.ndarray:
     words = raw.split()
     n = max(len(words), 1)
     again = sum(a == b for a, b in zip(words, words[1:])) / n
-    x[192:] = [1.0, again, len(set(words)) / n, np.log1p(len(words)) / 10, np.log1p(len(raw) / n) / 5, again > 0.2]
+    x[192:] = [1.0, again, len(set(words)) / n, np.log1p(len(words)) / 10, np.log1p(len(raw) / n) / 5]
     return x
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear score of standardised features; without a sample every text scores the prior."""
+    """A linear score of standardised features."""
 
     weights: np.ndarray
     bias: float
@@ -123,38 +121,30 @@ def fit_quality_model(
     label_col: str = "quality",
     max_sample: int = MAX_SAMPLE,
 ) -> QualityModel:
-    """Learn to tell good texts (label 1) from a sample of about ``max_sample`` labelled rows.
+    """Learn to tell good texts (label 1) from about ``max_sample`` trusted and as many unlabelled ones.
 
-    The sample is chosen by a hash of the id, so it does not depend on partitioning. The
-    class prior is the share of good texts in it. Ids with contradicting labels are left
-    out, as are rows without an id or label. If all labels are good, about ``max_sample``
-    documents serve as unlabelled texts; that takes ``MIN_TRUSTED`` good texts at least.
+    Both samples are chosen by a hash of the id, so they do not depend on partitioning. An id
+    counts as good if any of its labels is 1; other labels, and rows without an id, change
+    nothing. With fewer than ``MIN_TRUSTED`` texts in either sample nothing can be learned,
+    and every text scores 0.5.
     """
-    known = (
-        labels.groupBy(id_col).agg(F.min(label_col).alias("label"), F.max(label_col).alias("other")).where("label = other")
-    )
-    share = min(1.0, max_sample / max(known.count(), 1))
-    chosen = known.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
 
     @F.pandas_udf("array<float>")
     def featurise(texts: pd.Series) -> pd.Series:
         return pd.Series([features(t) for t in texts])
 
-    texts = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    rows = texts.select("label", F.xxhash64(text_col).alias("key"), featurise(text_col).alias("x")).toPandas()
-    rows = rows.sort_values(["key", "label"])
-    good = rows["label"].to_numpy() == 1
-    if good.all() and len(rows) >= MIN_TRUSTED:
-        share = min(1.0, max_sample / max(docs.count(), 1))
-        drawn = docs.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
-        others = drawn.select(F.xxhash64(text_col).alias("key"), featurise(text_col).alias("x")).toPandas()
-        if len(others) >= MIN_TRUSTED:
-            p, u = (np.stack(r["x"].to_numpy()).astype(np.float64) for r in (rows, others.sort_values("key")))
-            prior = estimate_prior(p, u)
-            return QualityModel(*fit_positive_unlabelled(p, u, prior), prior)
-    if not good.any() or good.all():
-        prior = float(good.mean()) if len(rows) else 0.5
-        return QualityModel(np.zeros(N_FEATURES), float(np.log((prior + 1e-3) / (1 - prior + 1e-3))), prior)
-    x = np.stack(rows["x"].to_numpy()).astype(np.float64)
-    weights, bias = fit_positive_unlabelled(x[good], x, float(good.mean()))
-    return QualityModel(weights, bias, float(good.mean()))
+    def sampled(rows: DataFrame) -> DataFrame:
+        share = min(1.0, max_sample / max(rows.count(), 1))
+        return rows.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+    def matrix(texts: DataFrame) -> np.ndarray:
+        rows = texts.select(F.xxhash64(text_col).alias("key"), featurise(text_col).alias("x")).toPandas()
+        return np.array(rows.sort_values("key")["x"].tolist(), np.float64)
+
+    trusted = sampled(labels.where(F.col(label_col) == 1).select(id_col).where(F.col(id_col).isNotNull()).distinct())
+    good = matrix(docs.select(id_col, text_col).join(F.broadcast(trusted), id_col))
+    unlabelled = matrix(sampled(docs.select(id_col, text_col)))
+    if min(len(good), len(unlabelled)) < MIN_TRUSTED:
+        return QualityModel(np.zeros(N_FEATURES), 0.0, 0.5)
+    prior = estimate_prior(good, unlabelled)
+    return QualityModel(*fit_positive_unlabelled(good, unlabelled, prior), prior)
