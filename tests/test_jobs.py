@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from winnow.plans import review, school, swarm
 from winnow.sources.raw import read_table
+from winnow.sources.tables import overwrite_table, table_for
 
 
 def test_reports_agree_with_the_predictions_they_sum_up(spark, sf001):
@@ -59,8 +60,50 @@ def test_skills_count_sheets_once_and_municipalities_under_one_name(spark, sf001
 
 def test_repeated_test_rows_are_found_whatever_their_labels(spark):
     rows = [(1, False, [0.0, 1.0]), (2, False, [0.0, 1.0]), (3, True, [-0.0, 1.0]), (4, True, [1.0, 0.0]), (5, False, [2.0, 2.0])]
-    found = review.repeated_test_rows(spark.createDataFrame(rows, "id long, is_test boolean, features array<double>"))
-    assert {tuple(r) for r in found.collect()} == {(3, 1), (3, 2)}
+    rows += [(6, False, [7.0, 7.0]), (7, True, [7.0, 7.0])]
+    found = review.rows_on_both_sides(spark.createDataFrame(rows, "id long, is_test boolean, features array<double>")).collect()
+    groups = defaultdict(set)
+    for r in found:
+        groups[r.same_as].add((r.id, r.is_test))
+    assert sorted(map(sorted, groups.values())) == [[(1, False), (2, False), (3, True)], [(6, False), (7, True)]]
+
+
+def test_reports_read_stored_results_and_leave_them_unchanged(spark, sf001):
+    namespace = "stored_results"
+    gold = school.compare_selection(spark, sf001, namespace)
+    first = sorted(map(tuple, gold.collect()))
+    made = spark.createDataFrame([("PCA", 0.5, 0.4, 9.0)], "method string, accuracy double, f1 double, time_s double")
+    overwrite_table(made, namespace, swarm.GOLD_PROJECTION, made_from=swarm.raw(spark, sf001))
+    best = {r.method: r for r in school.best_per_method(spark, sf001, namespace).collect()}
+    curves = school.selection_curves(spark, sf001, namespace)
+    merged = {r.method: r for r in review.consolidate_results(spark, sf001, namespace).collect()}
+    assert len(first) == 72 and curves.count() == 144 and len(merged) == 4 and merged["PCA"].time_s == 9
+    assert all(merged[m].time_s == r.time_s and (r.n_features, r.accuracy, r.f1, r.time_s, m) in first for m, r in best.items())
+    # Wall times differ between runs, so equal rows are the same run's.
+    assert sorted(map(tuple, spark.table(f"{namespace}.{school.GOLD_SELECTION}").collect())) == first
+
+
+def test_stored_results_are_rebuilt_when_their_input_changes(spark, scratch_dir):
+    source, built = f"{scratch_dir}/input", []
+
+    def build():
+        built.append(1)
+        return overwrite_table(spark.range(len(built)).toDF("n"), "rebuilt", "results", made_from=spark.read.parquet(source))
+
+    for n, builds in ((3, 1), (3, 1), (4, 2), (4, 2)):
+        if not built or n > 3 and builds > len(built):
+            spark.range(n).write.mode("overwrite").parquet(source)
+        assert table_for(spark.read.parquet(source), "rebuilt", "results", build).count() == builds == len(built)
+
+
+def test_given_coefficients_score_raw_descriptors(spark):
+    values = [[float(i + j) for j in range(24)] for i in range(3)]
+    points = spark.createDataFrame(list(enumerate(values)), "id long, features array<double>")
+    terms = spark.createDataFrame([("d01", 1.0), ("d24", -0.5), ("intercept", 11.5 - 1)], "term string, coefficient double")
+    got = {r.id: (r.margin, r.prediction) for r in school.apply_coefficients(points, terms).collect()}
+    assert got == {0: (-1.0, 0), 1: (-0.5, 0), 2: (0.0, 0)}
+    with pytest.raises(ValueError, match="unknown terms"):
+        school.apply_coefficients(points, spark.createDataFrame([("d25", 1.0)], "term string, coefficient double"))
 
 
 def test_wide_scaling_uses_train_rows_only(spark, sf001):

@@ -7,9 +7,12 @@ import subprocess
 import sys
 import textwrap
 
+import pytest
+from pyspark.sql import functions as F
+
 from winnow.operators.prep import DESCRIPTORS
 from winnow.plans import school
-from winnow.sources.tables import read_csv
+from winnow.sources.tables import overwrite_table, read_csv
 
 REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -32,6 +35,16 @@ def test_a_new_session_replaces_what_an_earlier_one_left(scratch_dir):
         assert f"rows {n} ['some_id']" in done.stdout, done.stderr[-2000:]
 
 
+def test_a_failed_write_leaves_the_old_table_readable(spark):
+    table = overwrite_table(spark.range(3).toDF("n"), "shelf", "kept")
+    broken = spark.range(3).select(F.raise_error(F.lit("stopped halfway")).cast("long").alias("n"))
+    with pytest.raises(Exception, match="stopped halfway"):
+        overwrite_table(broken, "shelf", "kept")
+    assert spark.table("shelf.kept").count() == 3
+    # A table can be replaced by rows read from itself.
+    assert overwrite_table(table.where("n > 0"), "shelf", "kept").count() == 2
+
+
 def test_csv_columns_get_wide_types_and_keep_their_values(spark, scratch_dir):
     path = f"{scratch_dir}/export.csv"
     with open(path, "w") as f:

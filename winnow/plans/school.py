@@ -6,12 +6,14 @@ import datetime as dt
 import statistics
 import time
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from winnow.functions.session import stored
 from winnow.operators import logistic, prep, rank, scale, split
 from winnow.sources.raw import read_table
+from winnow.sources.tables import overwrite_table, table_for
 
 TABLE = "school_scores"
 METHOD_RANDOM = "aleatorio"
@@ -133,9 +135,22 @@ def predicted(sp: DataFrame) -> DataFrame:
     return logistic.predict(sp, coef, positions)
 
 
+def apply_coefficients(points: DataFrame, coefficients: DataFrame) -> DataFrame:
+    """(id, margin, prediction) by a table of (term, coefficient) rows, as ``logistic_fit`` gives it.
+
+    Terms are descriptor codes or ``intercept``; absent ones count as 0 and unknown ones are refused.
+    """
+    given = {r["term"]: r["coefficient"] for r in coefficients.select("term", "coefficient").collect()}
+    unknown = given.keys() - {"intercept", *prep.DESCRIPTORS}
+    if unknown:
+        raise ValueError(f"unknown terms: {sorted(unknown)}")
+    coef = np.array([given.get(term, 0.0) for term in ["intercept", *prep.DESCRIPTORS]])
+    return logistic.predict(points, coef, list(range(len(prep.DESCRIPTORS)))).select("id", "margin", "prediction")
+
+
 def logistic_predict(spark: SparkSession, root: str) -> DataFrame:
-    """Margins and predictions of the fitted model for every usable row."""
-    return predicted(split_points(spark, root)).select("id", "margin", "prediction")
+    """Margins and predictions of the fitted coefficients for every usable row."""
+    return apply_coefficients(prep.usable(points(spark, root)), logistic_fit(spark, root))
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -305,13 +320,17 @@ GOLD_SELECTION = "gold_selection"
 def compare_selection(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
     """Silver table, one split, three orders, 72 fits; stored as the gold selection table."""
     from winnow.plans import ingest
-    from winnow.sources.tables import overwrite_table
 
     silver = ingest.ingest_school_scores(spark, root, namespace)
     sp = split_from(silver)
     stacked = union_frames(list(method_sweeps(sp).values()))
     gold = stacked.select("n_features", "accuracy", "f1", "time_s", "method")
-    return overwrite_table(gold, namespace, GOLD_SELECTION)
+    return overwrite_table(gold, namespace, GOLD_SELECTION, made_from=read_table(spark, root, TABLE))
+
+
+def stored_selection(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
+    """The gold selection table as stored; the comparison runs only if it is absent or its input has changed."""
+    return table_for(read_table(spark, root, TABLE), namespace, GOLD_SELECTION, lambda: compare_selection(spark, root, namespace))
 
 
 def union_methods(spark: SparkSession, root: str) -> DataFrame:
@@ -347,10 +366,10 @@ def curves_of(gold: DataFrame) -> DataFrame:
 
 
 def best_per_method(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
-    """The prefix with the best F1 of each method, from a new comparison."""
-    return best_of(compare_selection(spark, root, namespace))
+    """The prefix with the best F1 of each method."""
+    return best_of(stored_selection(spark, root, namespace))
 
 
 def selection_curves(spark: SparkSession, root: str, namespace: str = "winnow") -> DataFrame:
     """F1 and time against the number of features, as rows to plot."""
-    return curves_of(compare_selection(spark, root, namespace))
+    return curves_of(stored_selection(spark, root, namespace))

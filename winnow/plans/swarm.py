@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from winnow.functions.session import stored
 from winnow.operators import kernel_pca, logistic, prep, project, rank, scale, split
 from winnow.sources.raw import read_table
-from winnow.sources.tables import DEFAULT_NAMESPACE, overwrite_table
+from winnow.sources.tables import DEFAULT_NAMESPACE, overwrite_table, table_for
 
 TABLE = "swarm_snapshots"
 SEED = 42
@@ -65,8 +65,12 @@ def split_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_split_wide(spark: SparkSession, root: str) -> DataFrame:
-    """(id, label, is_test) for every usable snapshot."""
-    return split_points(spark, root).select("id", "label", "is_test")
+    """(id, label, is_test) for every usable snapshot.
+
+    Features are only tested for missing cells in the scan, and none is stored.
+    """
+    labelled = stored(prep.usable(points_from(raw(spark, root))).select("id", "label"), "usable-labels")
+    return split.stratified_split(labelled, 0.25, SEED)
 
 
 def scaled_from(sp: DataFrame) -> DataFrame:
@@ -287,7 +291,12 @@ def compare_projection(spark: SparkSession, root: str, namespace: str = DEFAULT_
     sample = neighbors.sample_rows(sp, scaled)
     overwrite_table(neighbors.embed(sample), namespace, "projection_tsne_map")
     gold = spark.createDataFrame(rows, PROJECTION_SCHEMA)
-    return overwrite_table(gold, namespace, GOLD_PROJECTION)
+    return overwrite_table(gold, namespace, GOLD_PROJECTION, made_from=raw(spark, root))
+
+
+def stored_projection(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """The gold projection table as stored; the comparison runs only if it is absent or its input has changed."""
+    return table_for(raw(spark, root), namespace, GOLD_PROJECTION, lambda: compare_projection(spark, root, namespace))
 
 
 def lda_project(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:

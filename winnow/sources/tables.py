@@ -1,13 +1,18 @@
 """Named tables in the session catalog, and the CSV export reader.
 
-Tables are written with Spark's own writer in overwrite mode, so a rerun after a failed or
-stopped write ends with exactly the new rows. Each table has an explicit folder below its
-namespace's own location, so a session whose catalog does not know the table yet can still
-replace what an earlier one left there.
+A table is replaced by writing its rows to a fresh folder below its namespace's location and
+then pointing the catalog there. A write that fails or stops leaves the old table readable, and
+a rerun ends with exactly the new rows. Older folders stay until they are cleared by hand.
+
+A table can carry a mark of the input files it was made from, so that later jobs read it
+again while those files are the same instead of repeating the work.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from winnow.functions.names import clean_names
 
 DEFAULT_NAMESPACE = "winnow"
 TABLE_FORMAT = "parquet"
+_MARK = "winnow.input"
 
 
 def _quote(name: str) -> str:
@@ -36,21 +42,46 @@ def table_path(spark: SparkSession, namespace: str, table: str) -> str:
     return f"{spark.catalog.getDatabase(namespace).locationUri.rstrip('/')}/{table}"
 
 
-def overwrite_table(df: DataFrame, namespace: str, table: str, clean: bool = True) -> DataFrame:
+def input_mark(source: DataFrame) -> str:
+    """A mark of the files behind ``source``: it changes with their paths, sizes and times of change."""
+    files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    number, mixed = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return f"{number}:{mixed}"
+
+
+def overwrite_table(
+    df: DataFrame, namespace: str, table: str, clean: bool = True, made_from: DataFrame | None = None
+) -> DataFrame:
     """Replace ``namespace.table`` with the rows of ``df`` and return the table read back.
 
-    Column names are cleaned first (failing on names that clash or vanish once cleaned).
+    Column names are cleaned first (failing on names that clash or vanish once cleaned). With
+    ``made_from``, the table carries the mark of that frame's input files.
     """
     spark = df.sparkSession
     if clean:
         df = df.toDF(*clean_names(df.columns))
     ensure_namespace(spark, namespace)
     name = qualified(namespace, table)
-    path = table_path(spark, namespace, table)
-    df.write.format(TABLE_FORMAT).mode("overwrite").option("path", path).saveAsTable(name)
+    mark = input_mark(made_from) if made_from is not None else None
+    path = f"{table_path(spark, namespace, table)}/{uuid.uuid4().hex}"
+    df.write.format(TABLE_FORMAT).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=TABLE_FORMAT, schema=df.schema)
+    if mark:
+        spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{_MARK}' = '{mark}')")
     return spark.table(name)
 
 
+def table_for(source: DataFrame, namespace: str, table: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table if it was made from the files behind ``source`` as they are now, else what ``build`` returns."""
+    spark, name = source.sparkSession, qualified(namespace, table)
+    if spark.catalog.tableExists(name):
+        marks = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if marks.get(_MARK) == input_mark(source):
+            return spark.table(name)
+    return build()
+
+
 def scan_table(spark: SparkSession, namespace: str, table: str) -> DataFrame:
     """All rows and columns of a stored table."""
     return spark.table(qualified(namespace, table))
