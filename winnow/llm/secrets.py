@@ -8,6 +8,8 @@ close together, by the distance between the two, wherever in the text they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ WEAK = [
 KINDS = [kind for kind, *_ in BASE + WEAK]
 
 _SPAN = "struct<start:int,place:int,end:int>"
+_RUN = 256
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` applied to a value that is computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def spans(text: Column, place: int) -> Column:
@@ -45,7 +53,7 @@ def spans(text: Column, place: int) -> Column:
         F.transform(found, F.length).alias("length"),
         F.transform(counted, F.length).alias("counted"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def add(state: Column, step: Column) -> Column:
         begin = state["at"] + step["gap"]
@@ -54,7 +62,21 @@ def spans(text: Column, place: int) -> Column:
         more = F.when(step["counted"] >= shortest, F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), more.alias("spans"))
 
-    every = F.aggregate(steps, start, add, lambda state: state["spans"])
+    def in_runs(steps: Column) -> Column:
+        number = F.floor((F.size(steps) - 1) / _RUN)
+        return F.transform(F.sequence(F.lit(0), number), lambda i: F.slice(steps, i * _RUN + 1, F.lit(_RUN)))
+
+    def placed(runs: Column) -> Column:
+        lengths = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda n, step: n + step["gap"] + step["length"]))
+        begins = F.aggregate(lengths, F.array(F.lit(0)), lambda at, n: F.concat(at, F.array(F.element_at(at, -1) + n)))
+        found = F.zip_with(
+            runs, F.slice(begins, F.lit(1), F.size(runs)),
+            lambda run, begin: F.aggregate(run, F.struct(begin.alias("at"), none.alias("spans")), add, lambda state: state["spans"]),
+        )
+        return F.flatten(found)
+
+    # Each addition copies the list so far, so matches are added up in runs of bounded length.
+    every = _with(_with(steps, in_runs), placed)
     return F.when(text.rlike(pattern), every).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
