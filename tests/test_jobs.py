@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from winnow.plans import review, school, swarm
+from winnow.plans import profiling, review, school, swarm
 from winnow.sources.raw import read_table
 from winnow.sources.tables import overwrite_table, table_for
 
@@ -143,3 +143,33 @@ def test_validation_chooses_one_size_per_method(spark, sf001):
 def test_prefixes_wider_than_the_table_are_refused():
     with pytest.raises(ValueError, match="features asked for"):
         swarm._sweep(None, {"order": [0, 1, 2]}, [1, 5])
+
+
+def test_narrower_classifiers_are_held_against_the_full_one(spark, sf001):
+    assert review.heads_chance(8, 10) == 0.0546875 and review.heads_chance(0, 0) == 1
+    assert review.heads_chance(5100, 10_001) == pytest.approx(review.heads_chance(5100, 10_000), rel=0.05)
+    found = review.narrowing_loss(spark, sf001).toPandas()
+    assert len(found) == 144 and found.loc[found["n_features"] == 24, ["lost", "gained"]].to_numpy().sum() == 0
+    report = school.prefix_sweep(spark, sf001).toPandas().set_index("n_features")["accuracy"]
+    rows = found[found["method"] == "variancia"].groupby("n_features")[["n_test", "lost", "gained"]].sum()
+    for n, r in rows.iterrows():
+        assert report[n] == pytest.approx(report[24] + (r["gained"] - r["lost"]) / r["n_test"])
+    for _, method in found.groupby("method"):
+        n = method.loc[method["narrowest"], "n_features"].unique().item()
+        assert (method.loc[method["n_features"] >= n, "p_value"] >= 0.05).all()
+        assert n == 1 or (method.loc[method["n_features"] == n - 1, "p_value"] < 0.05).any()
+
+
+def test_wide_rows_are_packed_in_table_order_and_profiled(spark, sf001):
+    raw = swarm.raw(spark, sf001).toPandas().set_index("snapshot_id")
+    names = swarm.feature_names(spark, sf001)
+    packed = swarm.assemble_features(spark, sf001).collect()
+    assert {r.id for r in packed} == set(raw.index[raw["flocking"].notna()])
+    for r in packed[:20]:
+        assert np.array_equal(np.array(r.features, float), raw.loc[r.id, names].to_numpy(float), equal_nan=True)
+    for r in profiling.describe_numeric_approx(spark, sf001).collect()[::200]:
+        values = np.sort(raw[r.feature].dropna().to_numpy())
+        assert r["count"] == len(values) and r.mean == pytest.approx(values.mean()) and (r.min, r.max) == (values[0], values[-1])
+        for p, q in ((0.25, r.q25), (0.5, r.q50), (0.75, r.q75)):
+            low, high = np.searchsorted(values, q, "left"), np.searchsorted(values, q, "right") - 1
+            assert q in values and low - 0.01 * len(values) - 1 <= (len(values) - 1) * p <= high + 0.01 * len(values) + 1

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from winnow.operators.prep import DESCRIPTORS
-from winnow.plans import school
+from winnow.plans import ingest, school
 from winnow.sources.tables import overwrite_table, read_csv
 
 REPOSITORY = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -59,6 +59,21 @@ def test_csv_columns_get_wide_types_and_keep_their_values(spark, scratch_dir):
     assert read_csv(spark, path, multi_line=True).first().note == "two\nlines"
 
 
+def test_damaged_records_are_listed_and_all_others_loaded(spark, scratch_dir):
+    path = f"{scratch_dir}/damaged.csv"
+    # Records made up for the test: 2 lacks a field, 3 has one too many, 4 holds a word for a number.
+    good = ['1,2.5,"a, ""b""",2024-03-01T10:00:00.123456', '5,NaN,"two\nlines",', '6,,,2024-03-01T10:00:00.000001']
+    bad = {2: ('2,1.5,"x, y"', "too few fields"), 3: ("3,1.5,x,,x", "too many fields"), 4: ("4,n/a,x,", "wrong type")}
+    with open(path, "w") as f:
+        f.write("\n".join(["record_id,d01,name,assessed_at", good[0], *(line for line, _ in bad.values()), *good[1:]]) + "\n")
+    schema = spark.createDataFrame([], "record_id long, d01 double, name string, assessed_at timestamp").schema
+    listed = ingest.load_damaged_csv(spark, path, schema, "damaged_csv", "records")
+    assert {r.record_id: (r.line, r.problem) for r in listed.collect()} == bad
+    loaded = {r.record_id: r for r in spark.table("damaged_csv.records").collect()}
+    assert loaded.keys() == {1, 5, 6} and loaded[5].name == "two\nlines" and loaded[1].name == 'a, "b"'
+    assert loaded[5].d01 != loaded[5].d01 and loaded[6].d01 is None
+
+
 def test_random_order_covers_the_tables_descriptors(spark, sf0001):
     order = school.rank_random(spark, sf0001).orderBy("rank").collect()
     assert [r.rank for r in order] == list(range(1, 25)) and {r.feature for r in order} == set(DESCRIPTORS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
@@ -46,3 +48,8 @@ def count_missing(features: Column | str) -> Column:
     """Number of null or NaN elements of a numeric array."""
     f = F.col(features) if isinstance(features, str) else features
     return F.size(F.filter(f, lambda x: x.isNull() | F.isnan(x))).cast("int")
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """Finite numbers as one array literal, parsed at once rather than built column by column."""
+    return F.expr("array(" + ", ".join(f"{float(v)!r}D" for v in values) + ")")

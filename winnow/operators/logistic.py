@@ -7,7 +7,7 @@ weight. The objective is strictly convex, so the optimum is unique.
 All subsets are fitted together by damped Newton: each step is one Spark job in which every
 task reduces its rows to the loss, gradient and Hessian of every model (vectorised NumPy over
 Arrow batches), the tasks' sums are added with bounded fan-in, and the driver solves the
-systems. Only ``sum (k+1)^2`` numbers per task cross the shuffle, whatever the row count.
+systems. Only half of each symmetric Hessian crosses the shuffle, whatever the row count.
 
 Each model has its own timer. It runs while a task works on that model and while the driver
 solves its system, so models that share a job do not share their times.
@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from winnow.functions.columns import double_array
 from winnow.functions.session import stored
 from winnow.operators.prep import select_positions
 from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
@@ -74,34 +75,52 @@ def _sigmoid(m: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * m))
 
 
+def _sums_length(k: int) -> int:
+    """Numbers that a task sends for a model of k coefficients: seconds, loss, gradient, half the Hessian."""
+    return 2 + k + k * (k + 1) // 2
+
+
+def _half(h: np.ndarray) -> np.ndarray:
+    """The rows of a symmetric matrix from the diagonal on, end to end."""
+    return np.concatenate([row[i:] for i, row in enumerate(h)])
+
+
+def _whole(half: np.ndarray, k: int) -> np.ndarray:
+    """The symmetric matrix that ``_half`` came from."""
+    h, at = np.zeros((k, k)), 0
+    for i in range(k):
+        h[i, i:] = h[i:, i] = half[at : at + k - i]
+        at += k - i
+    return h
+
+
 def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]]):
-    """mapInArrow body: a task's seconds, loss, gradient and Hessian of each model, end to end."""
+    """mapInArrow body: a task's sums of each model, end to end."""
 
     def run(batches):
-        acc = [np.zeros(2 + len(c) + len(c) ** 2) for _, c in models]
+        sums = [(np.zeros(2), np.zeros(len(c)), np.zeros((len(c), len(c)))) for _, c in models]
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x, y, w = _design(batch)
             ones = np.ones((x.shape[0], 1))
-            for (pos, c), out in zip(models, acc):
+            for (pos, c), (head, gradient, hessian) in zip(models, sums):
                 start = time.perf_counter()
                 a = np.hstack([ones, x[:, pos]])
                 m = a @ c
                 p = _sigmoid(m)
-                k = len(c)
-                out[1] += float(np.sum(w * np.logaddexp(0.0, -(2.0 * y - 1.0) * m)))
-                out[2 : 2 + k] += a.T @ (w * (p - y))
-                out[2 + k :] += ((a * (w * p * (1.0 - p))[:, None]).T @ a).ravel()
-                out[0] += time.perf_counter() - start
-        yield from partial_rows(np.concatenate(acc))
+                head[1] += float(np.sum(w * np.logaddexp(0.0, -(2.0 * y - 1.0) * m)))
+                gradient += a.T @ (w * (p - y))
+                hessian += (a * (w * p * (1.0 - p))[:, None]).T @ a
+                head[0] += time.perf_counter() - start
+        yield from partial_rows(np.concatenate([part for h, g, k in sums for part in (h, g, _half(k))]))
 
     return run
 
 
 def _newton_pass(data: DataFrame, parts: int, models: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
     total = summed(data.mapInArrow(_newton_partials(models), PARTIAL_SCHEMA), parts)
-    return np.split(total, np.cumsum([2 + len(c) + len(c) ** 2 for _, c in models])[:-1])
+    return np.split(total, np.cumsum([_sums_length(len(c)) for _, c in models])[:-1])
 
 
 def _newton_fit(
@@ -136,7 +155,7 @@ def _advance(st: dict, arr: np.ndarray) -> bool:
         st["try"] = st["c"] + st["t"] * st["d"]
         return st["t"] < 1e-12
     g = arr[2 : 2 + k] + np.concatenate([[0.0], c[1:]])
-    h = arr[2 + k :].reshape(k, k) + np.diag(np.concatenate([[0.0], np.ones(k - 1)]))
+    h = _whole(arr[2 + k :], k) + np.diag(np.concatenate([[0.0], np.ones(k - 1)]))
     try:
         d = np.linalg.solve(h, -g)
     except np.linalg.LinAlgError:
@@ -181,8 +200,7 @@ def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]
 
 def dot(features: Column, weights: np.ndarray) -> Column:
     """Sum of an array column's elements times ``weights``, as one JVM expression."""
-    w = F.array(*[F.lit(float(v)) for v in weights])
-    return F.aggregate(F.zip_with(features, w, lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
+    return F.aggregate(F.zip_with(features, double_array(weights), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
 
 
 def margin_expr(coef: np.ndarray, positions: list[int], features: str = "features") -> Column:
@@ -237,6 +255,35 @@ def confusion_many(
     return {k: found.get(k, (0, 0, 0, 0, 0.0)) for k in keys}
 
 
+def compare_predictions(
+    test: DataFrame, models: dict[Hashable, tuple[list[int], np.ndarray]], rivals: dict[Hashable, Hashable]
+) -> DataFrame:
+    """(model, label, n, lost, gained): rows that only a model's rival gets right, and that only the model does.
+
+    ``model`` is the model's place in ``models``. All models are compared in one pass over the rows.
+    """
+    keys = list(models)
+    spec = [(np.asarray(models[k][0], dtype=np.int64), np.asarray(models[k][1])) for k in keys]
+    rival = [keys.index(rivals[k]) for k in keys]
+
+    def run(batches):
+        found = np.zeros((len(spec), 2, 3), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                x, y, _ = _design(batch)
+                right = [((c[0] + x[:, pos] @ c[1:]) > 0) == (y > 0.5) for pos, c in spec]
+                for i, r in enumerate(rival):
+                    for label in (0, 1):
+                        of = y == label
+                        found[i, label] += [of.sum(), (of & right[r] & ~right[i]).sum(), (of & right[i] & ~right[r]).sum()]
+        places = [pa.array(v, pa.int32()) for v in (np.repeat(np.arange(len(spec)), 2), np.tile([0, 1], len(spec)))]
+        yield pa.RecordBatch.from_arrays([*places, *map(pa.array, found.reshape(-1, 3).T)], ["model", "label", "n", "lost", "gained"])
+
+    data = test.select("features", F.col("label").cast("double").alias("label"), F.lit(1.0).alias("w"))
+    partial = data.mapInArrow(run, "model int, label int, n long, lost long, gained long")
+    return partial.groupBy("model", "label").agg(*[F.sum(c).alias(c) for c in ("n", "lost", "gained")])
+
+
 def scores(tp: int, fp: int, fn: int, tn: int) -> dict[str, float]:
     """Accuracy, precision, recall and class-1 F1; each 0 when its denominator is 0."""
     n = tp + fp + fn + tn

@@ -6,7 +6,7 @@ one ``array<double>`` column so that downstream operators see a fixed positional
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from winnow.functions.columns import all_present, binarize_band, count_missing
@@ -60,10 +60,15 @@ def school_points(df: DataFrame) -> DataFrame:
     return df.select(
         F.col(SCHOOL_ID).alias("id"),
         label.cast("int").alias("label"),
-        F.array(*[F.col(c).cast("double") for c in DESCRIPTORS]).alias("features"),
+        packed(DESCRIPTORS).alias("features"),
     )
 
 
+def packed(columns: list[str]) -> Column:
+    """The columns as one array of doubles. One parsed expression is far quicker to build than one per column."""
+    return F.expr("array(" + ", ".join(f"cast(`{c.replace('`', '``')}` as double)" for c in columns) + ")")
+
+
 def swarm_points(df: DataFrame, feature_cols: list[str] | None = None) -> DataFrame:
     """(id, label, features) of snapshots; label is the truncated flocking value, null when missing."""
     cols = feature_cols or swarm_feature_columns(df)
@@ -72,7 +77,7 @@ def swarm_points(df: DataFrame, feature_cols: list[str] | None = None) -> DataFr
     return df.select(
         F.col(SWARM_ID).alias("id"),
         label.alias("label"),
-        F.array(*[F.col(c).cast("double") for c in cols]).alias("features"),
+        packed(cols).alias("features"),
     )
 
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
-from winnow.functions.columns import is_missing, nan_to_null
+from winnow.functions.columns import is_missing
 
 
 def table_shape(df: DataFrame, table: str) -> DataFrame:
@@ -77,7 +76,7 @@ def _describe_aggs(exact: bool) -> list[Column]:
     if exact:
         quart = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     else:
-        quart = F.percentile_approx(v, [0.25, 0.5, 0.75], 10000)
+        quart = F.percentile_approx(v, [0.25, 0.5, 0.75], 400)  # ranks are off by at most 1/400 of the rows
     return [
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
@@ -150,11 +149,6 @@ def class_shares(labels: DataFrame, table: str, label: str = "label") -> DataFra
     )
 
 
-def numeric_fields(df: DataFrame) -> list[str]:
-    """Names of floating-point columns."""
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-
-
 __all__ = [
     "class_counts",
     "class_shares",
@@ -163,7 +157,5 @@ __all__ = [
     "feature_variance",
     "missing_by_column",
     "missing_cells",
-    "nan_to_null",
-    "numeric_fields",
     "table_shape",
 ]

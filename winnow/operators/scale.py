@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winnow.functions.columns import double_array
+
 
 @dataclass(frozen=True)
 class Affine:
@@ -22,8 +24,7 @@ class Affine:
     divisor: list[float]
 
     def apply(self, df: DataFrame, features: str = "features") -> DataFrame:
-        shift = F.array(*[F.lit(float(v)) for v in self.shift])
-        div = F.array(*[F.lit(float(v)) for v in self.divisor])
+        shift, div = double_array(self.shift), double_array(self.divisor)
         return df.withColumn(
             features,
             F.transform(features, lambda x, i: (x - shift[i]) / div[i]),

@@ -15,14 +15,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from winnow.functions.names import clean_names
+from winnow.functions.session import stored
 
 DEFAULT_NAMESPACE = "winnow"
 TABLE_FORMAT = "parquet"
 _MARK = "winnow.input"
 
 
+_CSV = {
+    "header": True, "escape": '"', "nanValue": "NaN", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -95,15 +103,24 @@ def read_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFr
     as 64-bit. ``multi_line`` allows line breaks inside quoted fields, at the price that a
     file is then read by a single task.
     """
-    rows = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("multiLine", multi_line)
-        .option("escape", '"')
-        .option("nanValue", "NaN")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
-        .csv(path)
-    )
+    rows = spark.read.options(**_CSV, inferSchema=True, multiLine=multi_line).csv(path)
     return rows.withColumns({name: F.col(_quote(name)).cast("long") for name, kind in rows.dtypes if kind == "int"})
+
+
+def read_damaged_csv(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The good records of a headered CSV export by a given schema, and the damaged ones.
+
+    A record is damaged when it has too few or too many fields, or a value that its column's
+    type cannot hold. Damaged ones come as (first field, ``problem``, ``line``) with their full
+    text. Quoted fields may hold commas, quotes and line breaks, so each file is read by one task.
+    """
+    read = spark.read.schema(StructType([*schema.fields, StructField("_line", StringType())]))
+    rows = stored(read.options(**_CSV, multiLine=True, columnNameOfCorruptRecord="_line").csv(path), "csv-records")
+    line = F.rtrim(F.col("_line"), F.lit("\r\n"))
+    fields = F.regexp_count(F.regexp_replace(line, '"([^"]|"")*"', F.lit("")), F.lit(",")) + 1
+    problem = (
+        F.when(fields < len(schema), "too few fields").when(fields > len(schema), "too many fields").otherwise("wrong type")
+    )
+    first = F.regexp_extract(line, '^"?([^",]*)', 1).try_cast(schema[0].dataType)
+    damaged = rows.where("_line is not null").select(first.alias(schema[0].name), problem.alias("problem"), line.alias("line"))
+    return rows.where("_line is null").drop("_line"), damaged
