@@ -2,12 +2,10 @@
 
 Rolling fingerprints (Rabin and Karp) stand for words and word sequences: prefix sums of a
 polynomial give the fingerprint of any sequence by one subtraction, for a whole block of text
-at once. A phrase can only be frequent if its parts are, so the texts are read three times:
-
-1. Fingerprints of words are counted.
-2. Fingerprints of word pairs are counted where both words may be frequent.
-3. The texts of what may be frequent are cut out and counted. Within a task every occurrence is
-   compared with the text at the fingerprint's first one, so colliding sequences part here.
+at once. A phrase can only be frequent if its parts are, so fingerprints are counted first for
+words, then for pairs of words that may be frequent, and so on up to the longest phrases. Last,
+the texts of what may be frequent are cut out and counted. Within a task every occurrence is
+compared with the text at the fingerprint's first one, so colliding sequences part here.
 
 What may be frequent is known from a bitmap of fingerprints of fixed size. It lets some rare
 ones through on very large corpora, which costs time and changes no result.
@@ -75,7 +73,7 @@ def _rolling(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray
 
 
 class Block:
-    """Words of some texts, with fingerprints of all sequences of up to ``longest`` words."""
+    """Words of some texts, with fingerprints of them and of sequences of them."""
 
     def __init__(self, parts: list[tuple[int, bytes]], salts: np.ndarray):
         """``parts`` are texts with their row's number; ``salts`` has a number for each row's language."""
@@ -131,6 +129,18 @@ def _may_be_frequent(bitmap: np.ndarray, marks: np.ndarray) -> np.ndarray:
     return (bitmap[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
+def _possible(block: Block, n: int, shorter: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences of n words of which both parts of n - 1 words may be frequent, as ``Block.sequences`` gives them."""
+    first, marks = block.sequences(n)
+    if shorter is None:
+        return first, marks
+    at, parts = block.sequences(n - 1)
+    known = np.zeros(len(block.words) + 1, bool)
+    known[at[_may_be_frequent(shorter, parts)]] = True
+    keep = known[first] & known[first + 1]
+    return first[keep], marks[keep]
+
+
 def _combined(marks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(marks)
     marks, counts = marks[order], counts[order]
@@ -138,9 +148,9 @@ def _combined(marks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return marks[first], np.add.reduceat(counts, first) if len(marks) else counts
 
 
-def _count_fingerprints(docs: DataFrame, n: int, bitmap: np.ndarray | None) -> DataFrame:
-    """(mark, count) of sequences of n words; with a bitmap, only where all single words may be frequent."""
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+def _count_fingerprints(docs: DataFrame, n: int, shorter: np.ndarray | None) -> DataFrame:
+    """(mark, count) of sequences of n words whose parts may be frequent by the bitmap of ``shorter`` ones."""
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, waiting = [], 0
@@ -150,11 +160,7 @@ def _count_fingerprints(docs: DataFrame, n: int, bitmap: np.ndarray | None) -> D
 
         for batch in batches:
             for block, _ in _blocks(batch):
-                first, marks = block.sequences(n)
-                if shared.value is not None:
-                    _, singles = block.sequences(1)
-                    known = _may_be_frequent(shared.value, singles)
-                    marks = marks[np.logical_and.reduce([known[first + i] for i in range(n)])]
+                _, marks = _possible(block, n, shared.value)
                 kept.append(_combined(marks, np.ones(len(marks), np.int64)))
                 waiting += len(kept[-1][0])
                 if waiting > _MOST_KEPT:
@@ -208,13 +214,12 @@ def grouped(text: np.ndarray, marks: np.ndarray, start: np.ndarray, end: np.ndar
         left = order[~same]
 
 
-def _count_texts(docs: DataFrame, longest: int, words: np.ndarray, pairs: np.ndarray) -> DataFrame:
+def _count_texts(docs: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
     """(lang, phrase, count, doc): all that may be frequent, and per language the empty phrase with all words' number."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
     id_type = docs.schema["id"].dataType.simpleString()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_words, known_pairs = shared.value
         found: dict[tuple[str, bytes], list] = {}
 
         def rows() -> pa.RecordBatch:
@@ -245,16 +250,10 @@ def _count_texts(docs: DataFrame, longest: int, words: np.ndarray, pairs: np.nda
                 new = np.flatnonzero(np.append(True, block.row[1:] != block.row[:-1]))
                 for row, n in zip(block.row[new].tolist(), np.diff(np.append(new, len(block.row))).tolist()):
                     add((langs[row], b""), n, None)
-                frequent = np.zeros(len(block.words) + longest, bool)
                 marks, start, end, rows_ = [], [], [], []
-                for n in range(1, longest + 1):
+                for n, bitmap in enumerate(shared.value, 1):
                     first, mark = block.sequences(n)
-                    if n <= 2:
-                        keep = _may_be_frequent((known_words, known_pairs)[n - 1], mark)
-                        if n == 2:
-                            frequent[first[keep]] = True
-                    else:
-                        keep = np.logical_and.reduce([frequent[first + i] for i in range(n - 1)])
+                    keep = _may_be_frequent(bitmap, mark)
                     marks.append(mark[keep])
                     start.append(block.start[first[keep]])
                     end.append(block.end[first[keep] + n - 1])
@@ -309,9 +308,10 @@ def find_collocations(
     texts = docs.select(
         F.col(id_col).alias("id"), F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text")
     )
-    words = _bitmap(_count_fingerprints(texts, 1, None), min_count)
-    pairs = _bitmap(_count_fingerprints(texts, 2, words), min_count)
-    counted = _count_texts(texts, longest, words, pairs).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+    bitmaps: list[np.ndarray] = []
+    for n in range(1, longest + 1):
+        bitmaps.append(_bitmap(_count_fingerprints(texts, n, bitmaps[-1] if bitmaps else None), min_count))
+    counted = _count_texts(texts, bitmaps).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
     known = stored(counted.withColumn("words", F.split("phrase", " ")), "frequent-phrases")
 
     candidates = known.where("size(words) > 1")
