@@ -48,13 +48,13 @@ def weight_column(weights: dict[int, float], label: str = "label") -> Column:
     ]
 
 
-def _fit_frame(train: DataFrame, weights: dict[int, float], n_rows: int, features: str) -> DataFrame:
+def _fit_frame(train: DataFrame, weight: Column, n_rows: int, features: str) -> DataFrame:
     """Packed fit input, stored so that every pass starts from a short plan, then persisted."""
     data = stored(
         train.select(
             F.col(features).alias("features"),
             F.col("label").cast("double").alias("label"),
-            weight_column(weights).alias("w"),
+            weight.cast("double").alias("w"),
         ),
         "fit-rows",
     )
@@ -94,18 +94,23 @@ def _whole(half: np.ndarray, k: int) -> np.ndarray:
     return h
 
 
-def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]]):
-    """mapInArrow body: a task's sums of each model, end to end."""
+def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]], tables: list[np.ndarray] | None):
+    """mapInArrow body: a task's sums of each model, end to end.
+
+    With ``tables``, a row's ``w`` is the number of its group, and each model looks its weight up there.
+    """
 
     def run(batches):
         sums = [(np.zeros(2), np.zeros(len(c)), np.zeros((len(c), len(c)))) for _, c in models]
+        weights = tables or [None] * len(models)
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x, y, w = _design(batch)
+            x, y, given = _design(batch)
             ones = np.ones((x.shape[0], 1))
-            for (pos, c), (head, gradient, hessian) in zip(models, sums):
+            for (pos, c), (head, gradient, hessian), table in zip(models, sums, weights):
                 start = time.perf_counter()
+                w = given if table is None else table[given.astype(int), y.astype(int)]
                 a = np.hstack([ones, x[:, pos]])
                 m = a @ c
                 p = _sigmoid(m)
@@ -118,13 +123,13 @@ def _newton_partials(models: list[tuple[np.ndarray, np.ndarray]]):
     return run
 
 
-def _newton_pass(data: DataFrame, parts: int, models: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    total = summed(data.mapInArrow(_newton_partials(models), PARTIAL_SCHEMA), parts)
+def _newton_pass(data: DataFrame, parts: int, models: list[tuple], tables: list | None) -> list[np.ndarray]:
+    total = summed(data.mapInArrow(_newton_partials(models, tables), PARTIAL_SCHEMA), parts)
     return np.split(total, np.cumsum([_sums_length(len(c)) for _, c in models])[:-1])
 
 
 def _newton_fit(
-    data: DataFrame, subsets: dict[int, np.ndarray], max_iter: int
+    data: DataFrame, subsets: dict[int, np.ndarray], max_iter: int, tables: dict[int, np.ndarray] | None = None
 ) -> tuple[dict[int, np.ndarray], dict[int, float]]:
     """Damped Newton with step halving, all models advancing in the same Spark job.
 
@@ -136,7 +141,8 @@ def _newton_fit(
     for _ in range(max_iter):
         if not active:
             break
-        sums = _newton_pass(data, parts, [(subsets[m], state[m]["try"]) for m in active])
+        chosen = [tables[m] for m in active] if tables else None
+        sums = _newton_pass(data, parts, [(subsets[m], state[m]["try"]) for m in active], chosen)
         for mid, arr in zip(list(active), sums):
             start = time.perf_counter()
             if _advance(state[mid], arr):
@@ -189,7 +195,7 @@ def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]
         side = 1.0 if 1 in bw else -1.0
         return {k: np.array([side] + [0.0] * len(pos)) for k, pos in subsets.items()}, dict.fromkeys(subsets, 0.0)
     weights = weights or {k: w for k, (_, w) in bw.items()}
-    data = _fit_frame(train, weights, sum(n for n, _ in bw.values()), features)
+    data = _fit_frame(train, weight_column(weights), sum(n for n, _ in bw.values()), features)
     try:
         keys = list(subsets)
         coef, seconds = _newton_fit(data, {i: np.asarray(subsets[k], dtype=np.int64) for i, k in enumerate(keys)}, max_iter)
@@ -198,6 +204,46 @@ def _timed_fit(train, subsets, weights, max_iter, features) -> tuple[dict, dict]
         data.unpersist()
 
 
+def fit_on_groups(
+    rows: DataFrame, counts: dict[tuple[int, int], int], chosen: dict[Hashable, set[int]], width: int, group: str = "group"
+) -> dict[Hashable, np.ndarray]:
+    """Fit one model per set of row groups, with shared passes over the rows; returns [intercept, w...] each.
+
+    ``counts`` holds the rows of each (group, label), where groups are numbered from 0. Class
+    weights are balanced within a model's own groups. Sets without rows get no model, and
+    sets with one label a model that always predicts it.
+    """
+    found, tables = {}, {}
+    for key, groups in chosen.items():
+        n = np.array([sum(c for (g, y), c in counts.items() if g in groups and y == label) for label in (0, 1)])
+        if n.all():
+            table = np.zeros((1 + max(g for g, _ in counts), 2))
+            table[sorted(groups)] = n.sum() / (2 * n)
+            tables[key] = table
+        elif n.any():
+            found[key] = np.array([1.0 if n[1] else -1.0] + [0.0] * width)
+    if tables:
+        data = _fit_frame(rows, F.col(group), sum(counts.values()), "features")
+        try:
+            keys = list(tables)
+            everything = dict.fromkeys(range(len(keys)), np.arange(width))
+            coef, _ = _newton_fit(data, everything, 10_000, {i: tables[k] for i, k in enumerate(keys)})
+            found |= {k: coef[i] for i, k in enumerate(keys)}
+        finally:
+            data.unpersist()
+    return found
+
+
+def predict_by(rows: DataFrame, models: dict[int, np.ndarray], key: str) -> DataFrame:
+    """Add ``prediction`` by the model that ``models`` holds for the row's ``key``; null where it holds none."""
+    table = rows.sparkSession.createDataFrame(
+        [(int(k), float(c[0]), c[1:].tolist()) for k, c in models.items()], f"`{key}` long, _bias double, _weights array<double>"
+    )
+    terms = F.zip_with("features", "_weights", lambda x, w: x * w)
+    margin = F.col("_bias") + F.aggregate(terms, F.lit(0.0), lambda s, v: s + v)
+    return rows.join(F.broadcast(table), key, "left").select(*rows.columns, (margin > 0).cast("int").alias("prediction"))
+
+
 def dot(features: Column, weights: np.ndarray) -> Column:
     """Sum of an array column's elements times ``weights``, as one JVM expression."""
     return F.aggregate(F.zip_with(features, double_array(weights), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
@@ -301,7 +347,8 @@ class Fitter:
     def __init__(self, split: DataFrame, features: str = "features"):
         train = split.where(~F.col("is_test"))
         balanced = balanced_weights(train)
-        self.train = _fit_frame(train, {k: w for k, (_, w) in balanced.items()}, sum(n for n, _ in balanced.values()), features)
+        weight = weight_column({k: w for k, (_, w) in balanced.items()})
+        self.train = _fit_frame(train, weight, sum(n for n, _ in balanced.values()), features)
         self.test = stored(split.where("is_test").select("id", features, "label"), "test-rows").persist(StorageLevel.MEMORY_AND_DISK)
         self.features = features
 

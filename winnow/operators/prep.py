@@ -54,13 +54,14 @@ def school_silver(raw: DataFrame) -> DataFrame:
     return drop_columns(with_target(raw), SCHOOL_NON_FEATURES)
 
 
-def school_points(df: DataFrame) -> DataFrame:
-    """(id, label, features) of assessment rows; accepts raw rows or silver rows."""
+def school_points(df: DataFrame, *more: Column) -> DataFrame:
+    """(id, label, features, and ``more``) of assessment rows; accepts raw rows or silver rows."""
     label = F.col("target") if "target" in df.columns else binarize_band(SCHOOL_BAND)
     return df.select(
         F.col(SCHOOL_ID).alias("id"),
         label.cast("int").alias("label"),
         packed(DESCRIPTORS).alias("features"),
+        *more,
     )
 
 
@@ -69,8 +70,8 @@ def packed(columns: list[str]) -> Column:
     return F.expr("array(" + ", ".join(f"cast(`{c.replace('`', '``')}` as double)" for c in columns) + ")")
 
 
-def swarm_points(df: DataFrame, feature_cols: list[str] | None = None) -> DataFrame:
-    """(id, label, features) of snapshots; label is the truncated flocking value, null when missing."""
+def swarm_points(df: DataFrame, feature_cols: list[str] | None = None, *more: Column) -> DataFrame:
+    """(id, label, features, and ``more``) of snapshots; label is the truncated flocking value, null when missing."""
     cols = feature_cols or swarm_feature_columns(df)
     flock = F.col(SWARM_LABEL)
     label = F.when(flock.isNotNull() & ~F.isnan(flock), flock.cast("int"))
@@ -78,6 +79,7 @@ def swarm_points(df: DataFrame, feature_cols: list[str] | None = None) -> DataFr
         F.col(SWARM_ID).alias("id"),
         label.alias("label"),
         packed(cols).alias("features"),
+        *more,
     )
 
 

@@ -1,7 +1,8 @@
 """Projection to fewer dimensions: covariance pass, PCA, factor analysis and RBF kernel PCA.
 
-The shared input of the linear projections is the population covariance of the training
-rows. It is built by one distributed pass: every task folds its Arrow batches into a
+PCA multiplies the covariance of the training rows by a few directions at a time and never
+builds it, so a task sends d × (k + 10) numbers in a pass. Factor analysis needs the whole
+population covariance. That is built by one distributed pass: every task folds its Arrow batches into a
 count, a column sum and ``XᵀX`` (NumPy), and the tasks' sums are added with bounded fan-in.
 The shuffle carries at most one d × d partial per task, whatever the row count; the driver
 receives the d × d result (46 MB at d = 2,400), which is model-sized state.
@@ -183,6 +184,69 @@ class PCAFit:
         return self.eigenvalues / self.trace if self.trace > 0 else np.zeros_like(self.eigenvalues)
 
 
+def _product_partials(d: int, shift_bc, block_bc):
+    def run(batches):
+        shift, block = shift_bc.value, block_bc.value
+        head, product = np.zeros(d + 2), np.zeros(block.shape)
+        for batch in batches:
+            if batch.num_rows:
+                x = _matrix(batch, "features") - shift
+                head += np.concatenate([[len(x), np.einsum("ij,ij->", x, x)], x.sum(axis=0)])
+                product += x.T @ (x @ block)
+        if head[0]:
+            yield from partial_rows(np.concatenate([head, product.ravel()]))
+
+    return run
+
+
+def _covariance_times(rows: DataFrame, parts: int, shift: np.ndarray, block: np.ndarray):
+    """Mean and total variance of the rows, and their population covariance times ``block``."""
+    d, sc = len(shift), rows.sparkSession.sparkContext
+    shared = [sc.broadcast(shift), sc.broadcast(block)]
+    try:
+        total = summed(rows.mapInArrow(_product_partials(d, *shared), PARTIAL_SCHEMA), parts)
+    finally:
+        for each in shared:
+            each.unpersist()
+    if not len(total):
+        raise ValueError("no rows to fit on")
+    n, off = total[0], total[2 : d + 2] / total[0]
+    product = total[d + 2 :].reshape(block.shape) / n - np.outer(off, off @ block)
+    return shift + off, total[1] / n - off @ off, product
+
+
+def fit_pca(rows: DataFrame, d: int, k: int = 10, tol: float = 1e-11) -> PCAFit:
+    """Top-k principal directions of an array<double> column ``features`` of width d, oriented.
+
+    The search space starts from k + 10 random directions and grows by their products with
+    the covariance, one pass over the rows each, until the best k directions of that space
+    are eigenvectors within ``tol`` of the largest eigenvalue. At worst it grows to the whole
+    space, where the result is exact. Rows should be roughly centred, as scaled rows are.
+    """
+    k = min(k, d)
+    rows = rows.select("features")
+    parts = rows.rdd.getNumPartitions()
+    wide = k + 10 < d
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((d, k + 10)))[0] if wide else np.eye(d)
+    mean, basis, products = np.zeros(d), np.zeros((d, 0)), np.zeros((d, 0))
+    while True:
+        mean, trace, product = _covariance_times(rows, parts, mean, block)
+        basis, products = np.hstack([basis, block]), np.hstack([products, product])
+        inner = basis.T @ products
+        values, turn = top_eigh(0.5 * (inner + inner.T), k)
+        vectors = basis @ turn
+        error = np.linalg.norm(products @ turn - vectors * values, axis=0).max()
+        fresh = product - basis @ (basis.T @ product)
+        left, size, _ = np.linalg.svd(fresh, full_matrices=False)
+        fresh = left[:, size > tol * max(values[0], 1e-300)][:, : d - basis.shape[1]]
+        if error <= tol * values[0] or not fresh.shape[1]:
+            return PCAFit(LinearProjection(mean, orient(vectors)), np.maximum(values, 0.0), float(trace))
+        # Small remainders are mostly rounding, so they are cleared of the old directions again.
+        for _ in range(2):
+            fresh = np.linalg.qr(fresh - basis @ (basis.T @ fresh))[0]
+        block = fresh
+
+
 def pca_from_moments(mom: Moments, k: int = 10) -> PCAFit:
     """Top-k principal directions of the covariance, oriented; scores centre on the train mean."""
     w, v = top_eigh(mom.cov, k)

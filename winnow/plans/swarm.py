@@ -148,7 +148,7 @@ def _train(df: DataFrame) -> DataFrame:
 
 
 def fit_pca(scaled: DataFrame, d: int) -> project.PCAFit:
-    return project.pca_from_moments(project.moments(_train(scaled), d), N_COMPONENTS)
+    return project.fit_pca(_train(scaled), d, N_COMPONENTS)
 
 
 def feature_covariance(spark: SparkSession, root: str) -> DataFrame:
@@ -319,11 +319,15 @@ def lda_project(spark: SparkSession, root: str, namespace: str = DEFAULT_NAMESPA
 
 
 def fit_scorer(spark: SparkSession, root: str) -> np.ndarray:
-    """Intercept and weights that score raw snapshot features.
+    """Intercept and weights that score raw snapshot features, fitted on the train rows."""
+    return scorer_from(split_points(spark, root))
+
+
+def scorer_from(sp: DataFrame) -> np.ndarray:
+    """Intercept and weights on raw features, fitted on the rows that are not ``is_test``.
 
     They are the scaler, the principal components and the classifier on those, multiplied out.
     """
-    sp = split_points(spark, root)
     scaler = scale.fit_standard(_train(sp))
     scaled = stored(scaler.apply(sp), "scaled-rows")
     pca = fit_pca(scaled, len(scaler.shift)).projection
