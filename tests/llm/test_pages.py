@@ -79,6 +79,17 @@ def test_archive_files_roll_and_every_record_is_a_gzip_member(spark, scratch_dir
     assert data.startswith(b"WARC/1.1\r\nWARC-Type: ")
 
 
+def test_few_keys_are_collected_and_shards_stay_even(spark, monkeypatch):
+    monkeypatch.setattr(warc, "MAX_SAMPLED_KEYS", 2000)
+    bounds = warc._bounds(spark.range(100_000).toDF("key"), 50)
+    assert len(bounds) == 49 and np.diff([0, *bounds, 100_000]).max() < 2 * 100_000 / 50
+
+
+def test_names_of_object_stores_are_understood():
+    system, path = warc._filesystem("s3a://bucket/folder?region=us-east-1")
+    assert (system.type_name, path) == ("s3", "bucket/folder")
+
+
 def test_an_archive_of_no_pages_is_empty(spark, scratch_dir):
     none = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.write_warc(none, f"{scratch_dir}/none").count() == 0

@@ -2,15 +2,17 @@
 
 Benchmark texts are cut into windows of ``WINDOW`` normalised words. Their rolling hashes
 form a set that is broadcast, every document's windows are looked up in it, and hits are
-compared word by word. A benchmark beyond ``MAX_SET_BYTES`` of text is handled in slices of
-whole items, each scanned over all documents, so the broadcast never outgrows that bound.
+compared word by word. A benchmark whose index would take more than ``MAX_INDEX_BYTES`` is
+handled in slices of whole items, each scanned over all documents.
 """
 
 from __future__ import annotations
 
 import itertools
+import string
+import sys
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -20,10 +22,14 @@ from pyspark.sql import functions as F
 from winnow.functions.session import stored
 
 WINDOW = 13
-MAX_SET_BYTES = 16 << 20
+MAX_INDEX_BYTES = 256 << 20
+# Memory of the index for each word of the items, and for each different one beside its letters.
+WINDOW_BYTES = 32
+WORD_BYTES = 224
 
 # A-Z become lower case; other ASCII characters than letters and digits separate words.
 _FOLD = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256)).lower()
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,47 +47,104 @@ def _rolling(ids: np.ndarray, size: int) -> np.ndarray:
     return total
 
 
-@dataclass
+@dataclass(frozen=True)
+class Windows:
+    """The different windows of one size, sorted by hash, and the items that hold each.
+
+    Window i starts at word ``at[i]`` and is held by ``owners[first[i] : first[i + 1]]``.
+    """
+
+    hashes: np.ndarray
+    at: np.ndarray
+    first: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, words: np.ndarray, size: int, hashes: np.ndarray, at: np.ndarray, owners: np.ndarray) -> Windows:
+        order = np.argsort(hashes, kind="stable")
+        hashes, at, owners = hashes[order], at[order], owners[order]
+        same = hashes[1:] == hashes[:-1]
+        for i in range(size):
+            same &= words[at[1:] + i] == words[at[:-1] + i]
+        first = np.flatnonzero(np.concatenate([[True], ~same]))
+        return cls(hashes[first], at[first], np.append(first, len(owners)), owners)
+
+
+@dataclass(frozen=True)
 class PassageIndex:
     """Hashed windows of a set of items, with the words to verify hits against."""
 
-    vocabulary: dict[bytes, int] = field(default_factory=dict)
-    hashes: dict[int, np.ndarray] = field(default_factory=dict)
-    windows: dict[tuple[int, int], dict[bytes, list[str]]] = field(default_factory=dict)
+    items: list[str | None]
+    vocabulary: dict[bytes, int]
+    words: np.ndarray
+    windows: dict[int, Windows]
 
     @classmethod
     def build(cls, items: list[tuple[str | None, str | None]]) -> PassageIndex:
-        index = cls()
-        found: dict[tuple[int, int], dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        for item_id, text in items:
-            ids = np.array(
-                [index.vocabulary.setdefault(w, len(index.vocabulary) + 1) for w in words_of(text)], np.uint64
-            )
+        vocabulary: dict[bytes, int] = {}
+        texts = [
+            np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words_of(text)], np.uint32) for _, text in items
+        ]
+        words, start = np.concatenate([np.zeros(0, np.uint32), *texts]), 0
+        found: dict[int, list[tuple]] = defaultdict(list)
+        for item, ids in enumerate(texts):
             size = min(WINDOW, len(ids))
-            for i, h in enumerate(_rolling(ids, size) if size else []):
-                found[size, int(h)][ids[i : i + size].tobytes()].add(item_id)
-        index.windows = {k: {w: [i for i in x if i is not None] for w, x in v.items()} for k, v in found.items()}
-        for size in {size for size, _ in found}:
-            index.hashes[size] = np.sort(np.array([h for s, h in found if s == size], np.uint64))
-        return index
+            if size:
+                rolled = _rolling(ids.astype(np.uint64), size)
+                found[size].append((rolled, start + np.arange(len(rolled)), np.full(len(rolled), item, np.int32)))
+            start += len(ids)
+        windows = {size: Windows.of(words, size, *map(np.concatenate, zip(*parts))) for size, parts in found.items()}
+        return cls([item_id for item_id, _ in items], vocabulary, words, windows)
+
+    @property
+    def n_bytes(self) -> int:
+        """Memory that the windows and the vocabulary take."""
+        arrays = [self.words, *(a for w in self.windows.values() for a in (w.hashes, w.at, w.first, w.owners))]
+        entries = sum(sys.getsizeof(word) + sys.getsizeof(number) for word, number in self.vocabulary.items())
+        return sum(a.nbytes for a in arrays) + sys.getsizeof(self.vocabulary) + entries
 
     def scan(self, text: str | None) -> tuple[int, list[tuple[int, int]], list[str]]:
         """Number of words, covered ranges of words (end exclusive), and items found."""
         words = words_of(text)
         ids = np.fromiter(map(self.vocabulary.get, words, itertools.repeat(0)), np.uint64, len(words))
         covered, items = np.zeros(len(words) + 1, np.int64), set()
-        for size, known in self.hashes.items():
+        for size, known in self.windows.items():
             rolled = _rolling(ids, size)
-            at = np.minimum(np.searchsorted(known, rolled), len(known) - 1)
-            for i in np.flatnonzero(known[at] == rolled):
-                hit = self.windows[size, int(rolled[i])].get(ids[i : i + size].tobytes())
-                if hit is not None:
-                    covered[i] += 1
-                    covered[i + size] -= 1
-                    items.update(hit)
+            entry = np.minimum(np.searchsorted(known.hashes, rolled), len(known.hashes) - 1)
+            hits = np.flatnonzero(known.hashes[entry] == rolled)
+            entry = entry[hits]
+            # Different windows may share a hash; they are neighbours and compared in turn.
+            while len(hits):
+                same = np.ones(len(hits), bool)
+                for i in range(size):
+                    same &= ids[hits + i] == self.words[known.at[entry] + i]
+                np.add.at(covered, hits[same], 1)
+                np.add.at(covered, hits[same] + size, -1)
+                for e in np.unique(entry[same]):
+                    items.update(known.owners[known.first[e] : known.first[e + 1]].tolist())
+                entry = entry + 1
+                more = entry < len(known.hashes)
+                more[more] = known.hashes[entry[more]] == rolled[hits[more]]
+                hits, entry = hits[more], entry[more]
         inside = np.concatenate([[0], (np.cumsum(covered[:-1]) > 0).astype(np.int8), [0]])
         edges = np.flatnonzero(np.diff(inside)).tolist()
-        return len(words), list(zip(edges[::2], edges[1::2])), sorted(items)
+        return len(words), list(zip(edges[::2], edges[1::2])), sorted({self.items[i] for i in items} - {None})
+
+
+def index_slices(benchmark: DataFrame, item_text: str, max_index_bytes: int) -> int:
+    """Into how many slices items must be dealt so that each slice's index stays below the bound."""
+    folded = F.translate(item_text, string.ascii_uppercase, string.ascii_lowercase)
+    words = benchmark.select(F.explode(F.regexp_extract_all(folded, F.lit(_WORD), F.lit(0))).alias("word"))
+    each = F.octet_length("word") + WORD_BYTES
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
+    windows, vocabulary, apart = counts.agg(F.sum("n") * WINDOW_BYTES, F.sum(each), F.sum(each * F.col("n"))).first()
+    if not windows:
+        return 1
+    # Slices may share all of their words, or none.
+    slices = [-(-(windows + apart) // max_index_bytes)]
+    if vocabulary < max_index_bytes:
+        slices.append(-(-windows // (max_index_bytes - vocabulary)))
+    return min(slices)
 
 
 _SCAN = "struct<n_words:long,spans:array<struct<start:long,end:long>>,items:array<string>>"
@@ -122,7 +185,7 @@ def find_passages(
     text_col: str = "text",
     item_id: str = "item_id",
     item_text: str = "text",
-    max_set_bytes: int = MAX_SET_BYTES,
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """Add column ``passages`` to every document: what it holds of the benchmark's texts.
 
@@ -134,8 +197,7 @@ def find_passages(
     that name is replaced.
     """
     spark = docs.sparkSession
-    size = benchmark.agg(F.sum(F.octet_length(item_text))).first()[0] or 0
-    slices = -(-size // max_set_bytes) or 1
+    slices = index_slices(benchmark, item_text, max_index_bytes)
     part = F.pmod(F.xxhash64(item_text), F.lit(slices))
     docs = docs.drop("passages")
     found = F.array().cast(f"array<{_SCAN}>")

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import urllib.parse
 import uuid
 import zlib
@@ -32,6 +33,9 @@ SHARD_BYTES = 32 << 20
 MAX_FILE_BYTES = 256 << 20
 MIN_REVISIT_BYTES = 1000
 SAMPLE_PER_SHARD = 200
+MAX_SAMPLED_KEYS = 1 << 20
+# Beyond this many, shards grow instead and are written as several files each.
+MAX_SHARDS = 10_000
 MAX_BROADCAST_ROWS = 500_000
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -42,7 +46,8 @@ def _filesystem(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """File system and path within it, for a local path or any URI that Arrow can open."""
     if ":/" not in path:
         return pyarrow.fs.LocalFileSystem(), path
-    return pyarrow.fs.FileSystem.from_uri(path)
+    # Hadoop's names for S3 are unknown to Arrow.
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
 
 
 def _sha1(data: bytes) -> str:
@@ -77,8 +82,8 @@ def _record(row, copy: int, date: str) -> bytes:
 
 
 def _bounds(keys: DataFrame, shards: int) -> np.ndarray:
-    """Keys that part the rows into about equal ranges, from a sample chosen by key hash."""
-    share = SAMPLE_PER_SHARD * shards / max(keys.count(), 1)
+    """Keys that part the rows into about equal ranges, from a sample of bounded size chosen by key hash."""
+    share = min(SAMPLE_PER_SHARD * shards, MAX_SAMPLED_KEYS) / max(keys.count(), 1)
     sample = keys.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
     found = np.sort(np.array([r[0] for r in sample.distinct().collect()], np.int64))
     return found[len(found) * np.arange(1, shards) // shards] if len(found) else found
@@ -108,7 +113,7 @@ def write_warc(
     )
     size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
     total = rows.agg(F.sum(size + 1000)).first()[0] or 0
-    shards = -(-total // shard_bytes) or 1
+    shards = min(-(-total // shard_bytes) or 1, MAX_SHARDS)
     holders = (
         rows.where(size >= min_revisit_bytes)
         .groupBy(F.sha1(F.encode("html", "UTF-8")).alias("digest"))
