@@ -113,6 +113,23 @@ def test_neighbours_match_all_distances(clusters, block_bytes):
     assert np.allclose([r.distance for r in found], [far[r.i, r.j] for r in found], rtol=1e-12)
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 25, 8 * 8 * 20])
+def test_trust_in_a_map_matches_all_distances(spark, clusters, monkeypatch, block_bytes):
+    monkeypatch.setattr(neighbors.places, "__defaults__", (block_bytes,))
+    x, rows = clusters
+    y = np.round(x[:, :2] + np.random.default_rng(6).normal(size=(90, 2)) * 4)
+    placed = spark.createDataFrame([(i, *v.tolist()) for i, v in enumerate(y)], "id long, x double, y double")
+    got = {r.id: (r.n_kept, r.trustworthiness) for r in neighbors.trustworthiness(rows, placed).collect()}
+    far = lambda a: np.sum((a[:, None] - a[None]) ** 2, axis=2) + np.diag(np.full(90, np.inf))
+    near, order = np.argsort(far(y), axis=1, kind="stable")[:, :5], np.argsort(far(x), axis=1, kind="stable")
+    for i in range(90):
+        place = [1 + int(np.flatnonzero(order[i] == j)[0]) for j in near[i]]
+        late = sum(max(0, p - 5) for p in place)
+        assert got[i] == (sum(p <= 5 for p in place), pytest.approx(1 - 2 * late / (5 * (180 - 16))))
+    two = neighbors.trustworthiness(rows.limit(2), placed.limit(2)).collect()
+    assert [(r.n_kept, r.trustworthiness) for r in two] == [(0, None)] * 2
+
+
 @pytest.mark.parametrize("block_rows", [1024, 40])
 def test_map_keeps_clusters_apart_and_plans_short(spark, clusters, block_rows):
     x, rows = clusters

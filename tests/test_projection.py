@@ -37,6 +37,20 @@ def test_kernel_pca_matches_a_full_solve(data, monkeypatch, block_bytes):
     assert np.allclose(got, want, atol=1e-6)
 
 
+def test_landmarks_are_added_until_little_is_left_unexplained(data):
+    x, rows = data
+    train = rows.where("not is_test")
+    exact = np.abs(components(kernel_pca.fit_kernel_pca(train, 12, 4).apply(rows)))
+    full = project.kernel_pca_nystrom(train, 12, 4, tolerance=0)
+    assert full.unexplained < 1e-8 and np.allclose(np.abs(components(full.apply(rows))), exact, atol=1e-5)
+    few, error = project.kernel_landmarks(train, 12, 1 / 12, 2000, 0.1, batch_rows=16)
+    assert error <= 0.1 and len(few) < 200
+    kernel = lambda a, b: np.exp(-((a[:, None] - b[None]) ** 2).sum(2) / 12)
+    cross = kernel(x[:240], few)
+    assert error == pytest.approx(1 - np.mean(np.sum(cross @ np.linalg.pinv(kernel(few, few)) * cross, axis=1)), abs=1e-6)
+    assert len(project.kernel_landmarks(train, 12, 1 / 12, 20, 0.0, batch_rows=16)[0]) == 20
+
+
 def test_pca_and_factor_scores_match_numpy(data, monkeypatch):
     monkeypatch.setattr(sums, "FAN_IN", 2)
     monkeypatch.setattr(sums, "BLOCK_VALUES", 50)

@@ -20,15 +20,14 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from winnow.functions.session import stored
 from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
 
-# Largest set of Nyström landmarks, which the driver and every executor hold.
-LANDMARK_MAX_BYTES = 256 * 1024 * 1024
-
 
 def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     arr = batch.column(column)
@@ -365,17 +364,49 @@ def _kernel_dot(rows: DataFrame, gamma: float, ref: np.ndarray, coef: np.ndarray
     return rows.mapInArrow(_kernel_dot_map(rows.columns, features, out, gamma, ref_bc, coef_bc, off_bc), schema)
 
 
-def _collect_rows(rows: DataFrame, d: int, max_rows: int, max_bytes: int, what: str) -> tuple[np.ndarray, np.ndarray]:
-    """(ids, matrix) of a row set whose size is checked before anything is collected."""
-    n = rows.count()
-    if n > max_rows or n * d * 8 > max_bytes:
-        raise ValueError(
-            f"{what}: {n} rows x {d} features exceed the limit of {max_rows} rows / {max_bytes} bytes"
-        )
-    got = rows.select("id", "features").orderBy("id").collect()
-    ids = np.array([r["id"] for r in got], dtype=np.int64)
-    mat = np.array([r["features"] for r in got], dtype=np.float64).reshape(len(got), d)
-    return ids, mat
+def _whitening(ref: np.ndarray, gamma: float) -> np.ndarray:
+    """K_LL^(-1/2) of the landmarks, without directions whose eigenvalue is nearly zero."""
+    kll = _kernel(ref, ref, gamma)
+    w, v = np.linalg.eigh(0.5 * (kll + kll.T))
+    keep = w > 1e-10 * max(1.0, float(w.max()))
+    return v[:, keep] / np.sqrt(w[keep])
+
+
+def kernel_landmarks(
+    train: DataFrame, d: int, gamma: float, max_rows: int, tolerance: float, batch_rows: int = 256
+) -> tuple[np.ndarray, float]:
+    """Rows that span the kernel space of ``train``, and the share of it that they leave unexplained.
+
+    Rows join in batches, drawn by a seeded hash in proportion to what earlier landmarks leave
+    unexplained of them, until the mean of that is at most ``tolerance`` or ``max_rows`` is reached.
+    """
+    sc, ref, step = train.sparkSession.sparkContext, np.zeros((0, d)), 0
+    while True:
+        left = F.lit(1.0)
+        if len(ref):
+            shared = sc.broadcast((ref, _whitening(ref, gamma)))
+
+            @F.pandas_udf("double")
+            def unexplained(features: pd.Series) -> pd.Series:
+                landmarks, root = shared.value
+                if features.empty:
+                    return pd.Series([], dtype=float)
+                explained = (_kernel(np.stack(features.to_numpy()), landmarks, gamma) @ root) ** 2
+                return pd.Series(np.maximum(1.0 - explained.sum(axis=1), 0.0))
+
+            left = unexplained("features")
+        measured = stored(train.select("id", left.alias("left")), "unexplained-rows")
+        error = measured.agg(F.avg("left")).first()[0]
+        if error is None:
+            raise ValueError("no rows to fit on")
+        room = min(batch_rows, max_rows - len(ref))
+        chance = (F.pmod(F.xxhash64("id", F.lit(step)), F.lit(1 << 52)) + 1) / ((1 << 52) + 1)
+        drawn = measured.where(F.col("left") > 1e-9).orderBy(-F.log(chance) / F.col("left"), "id").limit(max(room, 0))
+        ids = [r["id"] for r in drawn.collect()] if error > tolerance and room > 0 else []
+        if not ids:
+            return ref, error
+        rows = train.where(F.col("id").isin(ids)).select("features").orderBy("id").collect()
+        ref, step = np.vstack([ref, np.array([r["features"] for r in rows])]), step + 1
 
 
 @dataclass(frozen=True)
@@ -385,33 +416,26 @@ class KernelPCAFit:
     coef: np.ndarray
     offset: np.ndarray
     eigenvalues: np.ndarray
+    unexplained: float
 
     def apply(self, rows: DataFrame, features: str = "features", out: str = "components") -> DataFrame:
         return _kernel_dot(rows, self.gamma, self.reference, self.coef, self.offset, features, out)
 
 
 def kernel_pca_nystrom(
-    train: DataFrame, landmarks: DataFrame, d: int, k: int = 10, gamma: float | None = None,
-    max_rows: int = 4_096, max_bytes: int = LANDMARK_MAX_BYTES,
-):
-    """Approximate RBF kernel PCA from a capped landmark set.
-
-    Every row is mapped to φ(x) = k(x, L)·K_LL^(-1/2) (near-zero eigenvalues dropped), and a
-    linear PCA of φ over the train rows gives the components. With all train rows as
-    landmarks this equals exact kernel PCA up to sign.
-    Returns a function that projects any row set.
+    train: DataFrame, d: int, k: int = 10, gamma: float | None = None, max_rows: int = 2_000, tolerance: float = 0.01
+) -> KernelPCAFit:
+    """Approximate RBF kernel PCA from at most ``max_rows`` landmarks among the (id, features) rows.
+
+    Every row is mapped to φ(x) = k(x, L)·K_LL^(-1/2), and a linear PCA of φ over the train
+    rows gives the components. ``unexplained`` of the result tells how much of the kernel the
+    landmarks miss; at 0 the components equal those of exact kernel PCA.
     """
     gamma = 1.0 / d if gamma is None else gamma
-    _, ref = _collect_rows(landmarks, d, max_rows, max_bytes, "Nyström landmarks")
-    kll = _kernel(ref, ref, gamma)
-    w, v = np.linalg.eigh(0.5 * (kll + kll.T))
-    keep = w > 1e-10 * max(1.0, float(w.max()))
-    inv_sqrt = v[:, keep] / np.sqrt(w[keep])[None, :]
-    m = inv_sqrt.shape[1]
-    zero = np.zeros(m)
-    phi_train = _kernel_dot(train, gamma, ref, inv_sqrt, zero, out="phi")
-    mom = moments(phi_train, m, features="phi")
-    fit = pca_from_moments(mom, min(k, m))
-    coef = inv_sqrt @ fit.projection.matrix
+    ref, error = kernel_landmarks(train, d, gamma, max_rows, tolerance)
+    root = _whitening(ref, gamma)
+    m = root.shape[1]
+    phi_train = _kernel_dot(train, gamma, ref, root, np.zeros(m), out="phi")
+    fit = pca_from_moments(moments(phi_train, m, features="phi"), min(k, m))
     offset = fit.projection.mean @ fit.projection.matrix
-    return KernelPCAFit(gamma, ref, coef, offset, fit.eigenvalues)
+    return KernelPCAFit(gamma, ref, root @ fit.projection.matrix, offset, fit.eigenvalues, error)

@@ -220,21 +220,15 @@ def kernel_pca_project(spark: SparkSession, root: str) -> DataFrame:
     return kernel_pca.fit_kernel_pca(_train(scaled), d, N_COMPONENTS).apply(scaled)
 
 
-# Landmarks kept by the Nyström form of kernel PCA.
+# Most landmarks kept by the Nyström form of kernel PCA.
 NYSTROM_LANDMARKS = 2_000
 
 
-def landmarks_from(scaled: DataFrame, m: int = NYSTROM_LANDMARKS) -> DataFrame:
-    """Up to m train rows by seeded hash rank (all of them when there are fewer)."""
-    return split.first_by_hash(_train(scaled), m, f"{SEED}:landmark:")
-
-
 def kernel_pca_nystrom(spark: SparkSession, root: str) -> DataFrame:
     """Every usable snapshot on 10 approximate kernel components from a capped set of landmarks."""
     scaled = standard_scale(spark, root)
     d = len(feature_names(spark, root))
-    fit = project.kernel_pca_nystrom(_train(scaled), landmarks_from(scaled), d, N_COMPONENTS)
-    return fit.apply(scaled)
+    return project.kernel_pca_nystrom(_train(scaled), d, N_COMPONENTS, max_rows=NYSTROM_LANDMARKS).apply(scaled)
 
 
 def score_components(projected: DataFrame, k: int, max_iter: int = PROJECTION_MAX_ITER) -> dict:
