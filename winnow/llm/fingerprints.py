@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 from winnow.llm.order import cell_of
 
 SAMPLES = 64
+# Spark compiles an aggregation of this many draws, but interprets much larger ones.
+_DRAWS_AT_ONCE = 32
 # Words are runs of anything but ASCII white space, marks and control characters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _ROWS_PER_CELL = 500
 _BITS = 21
 
 
-def draw(term: Column, log_weight: Column, k: int) -> Column:
+def draw(term: Column, log_weight: Column, k: Column) -> Column:
     """The value of a term in draw ``k`` in the upper half of a long, and its identity in the lower.
 
     The value's logarithm is ``ln c - r * (t - b + 1)`` with ``t = floor(ln(weight) / r + b)``,
     where r and c follow a gamma distribution of shape 2 and b is uniform. It differs between
     rounded weights, so two draws agree in all bits only for one term and one ``t``.
     """
-    first = F.xxhash64(term, F.lit(k))
+    first = F.xxhash64(term, k)
     second = F.xxhash64(first)
 
     def uniform(bits: Column, shift: int) -> Column:
@@ -68,10 +70,14 @@ def fingerprint_pairs(texts: DataFrame, keys: list[str], first: str, second: str
         F.count_if(real & in_first).alias("_a"), F.count_if(real & ~in_first).alias("_b")
     )
     weighted = counts.select(*keys, "_term", *[F.when(F.col(c) > 0, F.ln(c)).alias(c) for c in ("_a", "_b")])
-    drawn = weighted.groupBy(*keys).agg(
-        *[F.min(draw(F.col("_term"), F.col(c), k)).alias(f"{c}{k}") for k in range(samples) for c in ("_a", "_b")]
+    at_once = min(samples, _DRAWS_AT_ONCE)
+    starts = F.explode(F.array(*[F.lit(k) for k in range(0, samples, at_once)])).alias("_start")
+    drawn = weighted.select("*", starts).groupBy(*keys, "_start").agg(
+        *[F.min(draw(F.col("_term"), F.col(c), F.col("_start") + k)).alias(f"{c}{k}") for k in range(at_once) for c in ("_a", "_b")]
     )
-    return drawn.select(*keys, *[F.array(*[f"_{c}{k}" for k in range(samples)]).alias(c) for c in ("a", "b")])
+    runs = drawn.select(*keys, "_start", *[F.array(*[f"_{c}{k}" for k in range(at_once)]).alias(c) for c in ("a", "b")])
+    whole = runs.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_start", "a", "b"))).alias("_runs"))
+    return whole.select(*keys, *[F.slice(F.flatten(F.col("_runs")[c]), 1, samples).alias(c) for c in ("a", "b")])
 
 
 def compare_with_edits(
