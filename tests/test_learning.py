@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from winnow.operators import logistic, neighbors, rank, split
+from winnow.operators import forest, logistic, neighbors, rank, split
 
 
 def labelled(spark, n: int, d: int, parts: int = 3):
@@ -59,6 +59,25 @@ def test_forest_order_does_not_depend_on_partitions(spark):
     assert {r[2] for r in orders[0][:2]} == {"a", "b"} and sum(r[3] for r in orders[0]) == pytest.approx(1)
 
 
+def test_trees_grow_until_their_leaves_are_pure():
+    rng = np.random.default_rng(3)
+    codes = rng.integers(0, 900, (5, 3000)).astype(np.uint16)
+    label, times, weights = rng.integers(0, 2, 3000), rng.integers(1, 4, 3000), np.array([0.7, 1.6])
+    gains = forest.grow(codes, (32 * label + times).astype(np.uint8), weights, 2, rng)
+    a, b = (weights[y] * times[label == y].sum() for y in (0, 1))
+    # Pure leaves have no impurity left, so the splits together remove all that the root had.
+    assert gains.min() > 0 and gains.sum() == pytest.approx(a * b / (a + b))
+
+
+def test_nodes_too_large_for_a_task_are_split_by_histograms(spark, monkeypatch):
+    _, _, rows = labelled(spark, 600, 6, 3)
+    whole = forest.importances(rows, {0: 1.0, 1: 1.0}, 60, 2)
+    monkeypatch.setattr(forest, "NODE_ROWS", 100)
+    parted = forest.importances(rows, {0: 1.0, 1: 1.0}, 60, 2)
+    assert np.abs(parted - whole).max() < 0.05 and parted.sum() == pytest.approx(1)
+    assert (forest.importances(rows.repartition(7), {0: 1.0, 1: 1.0}, 60, 2) == parted).all()
+
+
 def test_split_takes_the_first_hashes_and_moves_no_features(spark, monkeypatch):
     monkeypatch.setattr(split, "_ROWS_PER_BUCKET", 10)
     _, y, rows = labelled(spark, 203, 5)
