@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from winnow.operators import kernel_pca, project, sums
 
@@ -82,3 +83,19 @@ def test_discriminant_matches_a_direct_solve(data):
     want = np.linalg.solve(pooled, t[label].mean(0) - t[~label].mean(0))
     assert np.allclose(w, want / np.sqrt(want @ pooled @ want))
     assert not project.discriminant(low, low).any()
+
+
+def test_kernel_products_copy_no_features_through_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(kernel_pca, "BLOCK_ROWS", 20)
+    x = np.random.default_rng(5).standard_normal((90, 6))
+    rows = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "id long, features array<double>")
+    blocks = kernel_pca._packed(rows, 6, 90)
+    assert blocks.count() == 5
+    vectors = kernel_pca._places(blocks).select("block", "place", F.array(F.col("id") + 0.5).alias("v"))
+    given = kernel_pca._with_vectors(blocks, vectors, 90, 1)
+    product = kernel_pca._times(given, given, 6, 1, 0.2, same=True)
+    below = product._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
+    assert "CartesianProduct" in below and "Exchange hash" not in below
+    found = np.array([r.product[0] for r in product.orderBy("id").collect()])
+    kernel = np.exp(-0.2 * ((x[:, None] - x[None]) ** 2).sum(axis=2))
+    assert np.allclose(found, kernel @ (np.arange(90) + 0.5))
