@@ -149,6 +149,12 @@ def test_trust_in_a_map_matches_all_distances(spark, clusters, monkeypatch, bloc
     assert [(r.n_kept, r.trustworthiness) for r in two] == [(0, None)] * 2
 
 
+def test_neighbour_search_copies_no_features_through_a_shuffle(clusters):
+    plan = neighbors.knn(clusters[1], 5, 8 * 8 * 20)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("MapInArrow")[1]
+    assert "CartesianProduct" in below and "Exchange" not in below
+
+
 @pytest.mark.parametrize("block_rows", [1024, 40])
 def test_map_keeps_clusters_apart_and_plans_short(spark, clusters, block_rows):
     x, rows = clusters
