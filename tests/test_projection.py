@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,6 +73,14 @@ def test_pca_and_factor_scores_match_numpy(data, monkeypatch):
     assert np.abs(model - cov).max() < 0.05
 
 
+def test_rows_are_projected_in_small_pieces(data, monkeypatch):
+    x, rows = data
+    batch = pa.RecordBatch.from_arrays([pa.array(x.tolist())], ["features"])
+    monkeypatch.setattr(project, "_PIECE_VALUES", 12 * 7)
+    pieces = list(project._pieces(batch, "features"))
+    assert max(map(len, pieces)) == 7 and np.array_equal(np.vstack(pieces), x)
+
+
 def test_discriminant_matches_a_direct_solve(data):
     x, rows = data
     t, label = x[:240], np.arange(240) % 3 == 0

@@ -17,6 +17,7 @@ of kernel features; ``kernel_pca`` has the exact form.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 from winnow.functions.session import stored
 from winnow.operators.sums import PARTIAL_SCHEMA, partial_rows, summed
 
+# Numbers of a batch that are worked on at once.
+_PIECE_VALUES = 1 << 20
+
 
 def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     arr = batch.column(column)
@@ -36,6 +40,14 @@ def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return values.reshape(n, -1) if n else values.reshape(0, 0)
 
 
+def _pieces(batch: pa.RecordBatch, column: str) -> Iterator[np.ndarray]:
+    """The rows of an array column, a few megabytes at a time, so that copies of them stay small."""
+    x = _matrix(batch, column)
+    step = max(1, _PIECE_VALUES // max(1, x.shape[1]))
+    for at in range(0, len(x), step):
+        yield x[at : at + step]
+
+
 def _moment_partials(d: int, shift_bc):
     def run(batches):
         shift = shift_bc.value
@@ -43,12 +55,11 @@ def _moment_partials(d: int, shift_bc):
         s = np.zeros(d)
         g = np.zeros((d, d))
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = _matrix(batch, "features") - shift
-            n += x.shape[0]
-            s += x.sum(axis=0)
-            g += x.T @ x
+            for x in _pieces(batch, "features"):
+                x = x - shift
+                n += x.shape[0]
+                s += x.sum(axis=0)
+                g += x.T @ x
         if n:
             yield from partial_rows(np.concatenate([[float(n)], s, g.ravel()]))
 
@@ -146,8 +157,7 @@ def _linear_map(names: list[str], features: str, out: str, mean_bc, mat_bc):
         mat = mat_bc.value
         k = mat.shape[1]
         for batch in batches:
-            x = _matrix(batch, features)
-            z = (x - mean) @ mat if batch.num_rows else np.zeros((0, k))
+            z = np.vstack([np.zeros((0, k)), *((x - mean) @ mat for x in _pieces(batch, features))])
             cols = [batch.column(c) for c in names if c != features]
             offsets = pa.array(np.arange(0, (batch.num_rows + 1) * k, k, dtype=np.int32))
             comp = pa.ListArray.from_arrays(offsets, pa.array(z.ravel(), pa.float64()))
@@ -188,8 +198,8 @@ def _product_partials(d: int, shift_bc, block_bc):
         shift, block = shift_bc.value, block_bc.value
         head, product = np.zeros(d + 2), np.zeros(block.shape)
         for batch in batches:
-            if batch.num_rows:
-                x = _matrix(batch, "features") - shift
+            for x in _pieces(batch, "features"):
+                x = x - shift
                 head += np.concatenate([[len(x), np.einsum("ij,ij->", x, x)], x.sum(axis=0)])
                 product += x.T @ (x @ block)
         if head[0]:
