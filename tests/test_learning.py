@@ -155,6 +155,27 @@ def test_neighbour_search_copies_no_features_through_a_shuffle(clusters):
     assert "CartesianProduct" in below and "Exchange" not in below
 
 
+def test_places_among_copies_follow_their_ids(spark):
+    x = np.repeat(np.random.default_rng(8).normal(size=(4, 6)) * 100, 5, axis=0)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id long, features array<double>")
+    found = neighbors.places(rows, spark.createDataFrame([(0, 3), (0, 7), (9, 5)], "i long, j long"), 8 * 6 * 7)
+    far = ((x[:, None] - x[None]) ** 2).sum(2)
+    for r in found.collect():
+        order = [j for j in np.lexsort((np.arange(20), far[r.i])) if j != r.i]
+        assert r.place == 1 + order.index(r.j)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[1]
+    assert "CartesianProduct" in plan and found.count() == 3
+
+
+def test_points_push_each_other_apart_by_all_differences():
+    to, weight = np.random.default_rng(9).normal(size=(12, 2)) * 5, np.arange(1.0, 13.0)
+    total, push = neighbors._push(to[:7], to, weight)
+    diff = to[:7, None] - to[None]
+    near = 1 / (1 + (diff**2).sum(2)) * (1 - np.eye(7, 12))
+    assert total == pytest.approx((near * weight).sum())
+    assert np.allclose(push, ((near**2 * weight)[:, :, None] * diff).sum(1))
+
+
 @pytest.mark.parametrize("block_rows", [1024, 40])
 def test_map_keeps_clusters_apart_and_plans_short(spark, clusters, block_rows):
     x, rows = clusters
