@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
@@ -190,3 +191,19 @@ def test_map_keeps_clusters_apart_and_plans_short(spark, clusters, block_rows):
     far = ((y[:, None] - y[None]) ** 2).sum(2)
     np.fill_diagonal(far, np.inf)
     assert np.mean(far.argmin(1) % 3 == np.arange(90) % 3) > 0.95
+
+
+def test_steps_of_a_map_send_points_but_no_affinities(clusters, monkeypatch, capsys):
+    rows, keep = clusters[1], neighbors.stored
+    p = keep(neighbors.affinities(neighbors.knn(rows, 29), 90, perplexity=10), "affinities")
+
+    def explained(df, label):
+        if label == "map":
+            df.explain("formatted")
+        return keep(df, label)
+
+    monkeypatch.setattr(neighbors, "stored", explained)
+    start = rows.select("id", *[(F.col("features")[c] * 1e-5).alias(n) for c, n in enumerate("xy")])
+    assert neighbors.embed(p, start, 90, n_iter=50, block_rows=40).count() == 90
+    sent = [s for s in capsys.readouterr().out.split("\n\n") if re.match(r"\s*\(\d+\) \w*Exchange", s)]
+    assert sent and not any(re.search(r"\bp#", s) for s in sent)
