@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -183,5 +184,17 @@ def test_colliding_fingerprints_part_by_their_texts():
     assert found == {b"ab": [0, 2, 5], b"cd": [1, 4], b"xyz": [3]}
 
 
+def test_a_task_counts_each_phrase_once():
+    words = np.random.default_rng(3).integers(0, 60_000, 140_000)
+    text = " ".join(map("w{}".format, words))
+    batch = pa.record_batch({"id": [5, 4], "lang": ["en", "en"], "text": [text, text]})
+    everything = np.full(1 << (phrases.FILTER_BITS - 6), 2**64 - 1, np.uint64)
+    found = pa.concat_tables(phrases.count_texts([batch, batch], [everything] * 3)).to_pylist()
+    sequences = [len(set(zip(*[words[i:] for i in range(n)]))) for n in (1, 2, 3)]
+    assert len(found) == 1 + sum(sequences) > 300_000
+    assert sum(r["count"] for r in found if r["phrase"].count(b" ") == 2) == 4 * (len(words) - 2)
+    assert {r["doc"] for r in found if r["phrase"]} == {4}
+
+
 def test_no_rows_have_no_phrases(empty):
     assert phrases.find_collocations(empty).count() == 0

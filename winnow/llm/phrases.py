@@ -14,7 +14,7 @@ ones through on very large corpora, which costs time and changes no result.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,9 @@ from winnow.functions.session import stored
 FILTER_BITS = 27
 BLOCK_BYTES = 1 << 20
 _MOST_KEPT = 2_000_000
-_MOST_TEXTS = 300_000
+_MOST_TEXTS = 1_200_000
+# Fingerprints are dealt out by their first bits.
+_BUCKET_BITS = 10
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -148,19 +150,41 @@ def _combined(marks: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return marks[first], np.add.reduceat(counts, first) if len(marks) else counts
 
 
-def _count_fingerprints(docs: DataFrame, n: int, shorter: np.ndarray | None) -> DataFrame:
-    """(mark, count) of sequences of n words whose parts may be frequent by the bitmap of ``shorter`` ones."""
+def _starts(groups: np.ndarray) -> np.ndarray:
+    """Where runs of equal numbers begin, and the end of the last one."""
+    return np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1], [True]])) if len(groups) else np.zeros(1, np.int64)
+
+
+def _by_byte(values: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones and so on, which compresses well when they are sorted."""
+    return values.astype(">u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(">u4").ravel().astype(np.uint64)
+
+
+def _frequent(docs: DataFrame, n: int, shorter: np.ndarray | None, min_count: int) -> np.ndarray:
+    """Bitmap of the sequences of n words that may occur ``min_count`` times; their parts may be frequent by ``shorter``.
+
+    Only the first ``_BUCKET_BITS`` + 32 bits of fingerprints are counted. Tasks send them sorted
+    and packed, one row to a bucket, and each bucket gives its stretch of the bitmap.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(shorter)
+    most = min(min_count, 2**32 - 1)
+
+    def rows(marks: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        buckets = marks >> np.uint64(32)
+        at = _starts(buckets)
+        low, counts = marks & np.uint64(2**32 - 1), np.minimum(counts, most)
+        packed = [pa.array([_by_byte(x[i:j]) for i, j in zip(at[:-1], at[1:])], pa.binary()) for x in (low, counts)]
+        return pa.RecordBatch.from_arrays([pa.array(buckets[at[:-1]].astype(np.int32)), *packed], ["bucket", "marks", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept, waiting = [], 0
-
-        def rows(marks, counts):
-            return pa.RecordBatch.from_arrays([pa.array(marks.view(np.int64)), pa.array(counts)], ["mark", "count"])
-
         for batch in batches:
             for block, _ in _blocks(batch):
-                _, marks = _possible(block, n, shared.value)
+                marks = _possible(block, n, shared.value)[1] >> np.uint64(32 - _BUCKET_BITS)
                 kept.append(_combined(marks, np.ones(len(marks), np.int64)))
                 waiting += len(kept[-1][0])
                 if waiting > _MOST_KEPT:
@@ -172,18 +196,20 @@ def _count_fingerprints(docs: DataFrame, n: int, shorter: np.ndarray | None) ->
         if kept:
             yield rows(*_combined(*map(np.concatenate, zip(*kept))))
 
-    return docs.mapInArrow(count, "mark long, count long").repartition("mark").groupBy("mark").agg(F.sum("count").alias("count"))
-
+    def mark(parts: pa.Table) -> pa.Table:
+        marks, counts = (np.concatenate([_from_bytes(x) for x in parts[c].to_pylist()]) for c in ("marks", "counts"))
+        marks, counts = _combined(marks, counts)
+        bits = np.zeros(1 << (FILTER_BITS - _BUCKET_BITS), bool)
+        bits[marks[counts >= min_count] >> np.uint64(32 + _BUCKET_BITS - FILTER_BITS)] = True
+        found = [np.packbits(bits, bitorder="little").tobytes()] if bits.any() else []
+        return pa.table({"bucket": parts["bucket"].combine_chunks()[: len(found)], "bits": pa.array(found, pa.binary())})
 
-def _bitmap(counts: DataFrame, min_count: int) -> np.ndarray:
-    """Bitmap of the fingerprints that occur ``min_count`` times; at most 2**21 longs reach the driver."""
-    place = F.shiftrightunsigned("mark", 64 - FILTER_BITS)
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(mark, {64 - FILTER_BITS}) & 63 as int))")
-    words = counts.where(F.col("count") >= min_count).groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits"))
-    found = words.toArrow()
-    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bitmap[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
-    return bitmap
+    packed = docs.mapInArrow(count, "bucket int, marks binary, counts binary")
+    found = packed.groupBy("bucket").applyInArrow(mark, "bucket int, bits binary").toArrow()
+    bitmap = np.zeros((1 << _BUCKET_BITS, 1 << (FILTER_BITS - 6 - _BUCKET_BITS)), np.uint64)
+    for bucket, bits in zip(found["bucket"].to_pylist(), found["bits"]):
+        bitmap[bucket] = np.frombuffer(bits.as_buffer(), "<u8")
+    return bitmap.ravel()
 
 
 def _equal(text: np.ndarray, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -214,68 +240,103 @@ def grouped(text: np.ndarray, marks: np.ndarray, start: np.ndarray, end: np.ndar
         left = order[~same]
 
 
-def _count_texts(docs: DataFrame, bitmaps: list[np.ndarray]) -> DataFrame:
-    """(lang, phrase, count, doc): all that may be frequent, and per language the empty phrase with all words' number."""
+def _cut_out(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    length = end - start
+    offsets = np.concatenate([[0], np.cumsum(length)])
+    data = text[np.repeat(start - offsets[:-1], length) + np.arange(offsets[-1])]
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+
+
+def _added(tables: list[pa.Table]) -> pa.Table:
+    """One row for each language and phrase, with the sum of its counts and its smallest document id."""
+    table = pa.concat_tables(tables)
+    how = [(c, "sum" if c == "count" else "min") for c in table.column_names if c not in ("lang", "phrase")]
+    sums = table.group_by(["lang", "phrase"], use_threads=False).aggregate(how)
+    return sums.select(["lang", "phrase", *map("_".join, how)]).rename_columns(["lang", "phrase", *(c for c, _ in how)])
+
+
+def count_texts(batches: Iterable[pa.RecordBatch], bitmaps: list[np.ndarray]) -> Iterator[pa.Table]:
+    """(lang, phrase, bucket, count, doc) of all that may be frequent, and per language the empty phrase with all words' number.
+
+    A phrase comes once, unless there are more than three quarters of ``_MOST_TEXTS``.
+    """
+    kept, waiting = [], 0
+    for batch in batches:
+        ids, names = batch.column("id"), batch.column("lang")
+        rank = pc.rank(ids, null_placement="at_end", tiebreaker="first").to_numpy().astype(np.int64) - 1
+        by_rank = np.argsort(rank)
+
+        def table(phrases, rows, marks, counts, docs):
+            columns = [names.take(pa.array(rows)), phrases, pa.array((marks >> np.uint64(64 - _BUCKET_BITS)).astype(np.int16)), pa.array(counts, pa.int64()), docs]
+            return pa.table(columns, ["lang", "phrase", "bucket", "count", "doc"])
+
+        for block, _ in _blocks(batch):
+            if not len(block.words):
+                continue
+            new = _starts(block.row)
+            none = np.zeros(len(new) - 1, np.uint64)
+            kept.append(table(pa.array([b""] * len(none), pa.binary()), block.row[new[:-1]], none, np.diff(new), pa.nulls(len(none), ids.type)))
+            found = []
+            for n, bitmap in enumerate(bitmaps, 1):
+                first, mark = block.sequences(n)
+                keep = _may_be_frequent(bitmap, mark)
+                first = first[keep]
+                found.append((mark[keep], block.start[first], block.end[first + n - 1], block.row[first]))
+            marks, start, end, rows = map(np.concatenate, zip(*found))
+            for order, begins in grouped(block.text, marks, start, end):
+                if len(order):
+                    lead = order[begins]
+                    lowest = by_rank[np.minimum.reduceat(rank[rows[order]], begins)]
+                    counts = np.diff(np.append(begins, len(order)))
+                    kept.append(table(_cut_out(block.text, start[lead], end[lead]), rows[lead], marks[lead], counts, ids.take(pa.array(lowest))))
+                    waiting += len(lead)
+            if waiting > _MOST_TEXTS:
+                kept = [_added(kept)]
+                waiting = len(kept[0])
+                if waiting > _MOST_TEXTS * 3 // 4:
+                    yield kept[0]
+                    kept, waiting = [], 0
+    if kept:
+        yield _added(kept)
+
+
+def _count_texts(docs: DataFrame, bitmaps: list[np.ndarray], min_count: int) -> DataFrame:
+    """(lang, phrase, count, doc) of all that occurs ``min_count`` times, and per language the empty phrase with all words' number.
+
+    Tasks send phrases sorted and packed, one row to a bucket of fingerprints.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
     id_type = docs.schema["id"].dataType.simpleString()
 
+    def pack(part: pa.Table) -> bytes:
+        part = part.set_column(0, "lang", part["lang"].dictionary_encode())
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(part)
+        return sink.getvalue().to_pybytes()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[tuple[str, bytes], list] = {}
-
-        def rows() -> pa.RecordBatch:
-            langs, phrases = zip(*found) if found else ((), ())
-            counts, docs_ = zip(*found.values()) if found else ((), ())
-            return pa.RecordBatch.from_arrays(
-                [pa.array(langs, pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()), pa.array(docs_, kind)],
-                ["lang", "phrase", "count", "doc"],
-            )
-
-        def add(key, n, doc):
-            entry = found.get(key)
-            if entry is None:
-                found[key] = [n, doc]
-            else:
-                entry[0] += n
-                if entry[1] is None or (doc is not None and doc < entry[1]):
-                    entry[1] = doc
+        for found in count_texts(batches, shared.value):
+            found = found.sort_by([(c, "ascending") for c in ("bucket", "lang", "phrase")])
+            buckets = found["bucket"].to_numpy()
+            at, found = _starts(buckets), found.drop_columns("bucket").combine_chunks()
+            parts = [pack(found.slice(i, j - i)) for i, j in zip(at[:-1].tolist(), at[1:].tolist())]
+            del found
+            # The process lives on for other tasks.
+            pa.default_memory_pool().release_unused()
+            yield pa.RecordBatch.from_arrays([pa.array(buckets[at[:-1]].astype(np.int32)), pa.array(parts, pa.binary())], ["bucket", "phrases"])
 
-        for batch in batches:
-            kind = batch.schema.field("id").type
-            ids = batch.column("id").to_pylist()
-            rank = pc.rank(batch.column("id"), null_placement="at_end", tiebreaker="first").to_numpy().astype(np.int64) - 1
-            by_rank = np.argsort(rank)
-            for block, langs in _blocks(batch):
-                if not len(block.words):
-                    continue
-                new = np.flatnonzero(np.append(True, block.row[1:] != block.row[:-1]))
-                for row, n in zip(block.row[new].tolist(), np.diff(np.append(new, len(block.row))).tolist()):
-                    add((langs[row], b""), n, None)
-                marks, start, end, rows_ = [], [], [], []
-                for n, bitmap in enumerate(shared.value, 1):
-                    first, mark = block.sequences(n)
-                    keep = _may_be_frequent(bitmap, mark)
-                    marks.append(mark[keep])
-                    start.append(block.start[first[keep]])
-                    end.append(block.end[first[keep] + n - 1])
-                    rows_.append(block.row[first[keep]])
-                marks, start, end, rows_ = map(np.concatenate, (marks, start, end, rows_))
-                text = block.text.tobytes()
-                for order, begins in grouped(block.text, marks, start, end):
-                    if not len(order):
-                        continue
-                    lead = order[begins]
-                    counts = np.diff(np.append(begins, len(order))).tolist()
-                    lowest = by_rank[np.minimum.reduceat(rank[rows_[order]], begins)].tolist()
-                    for s, e, row, n, doc in zip(start[lead].tolist(), end[lead].tolist(), rows_[lead].tolist(), counts, lowest):
-                        add((langs[row], text[s:e]), n, ids[doc])
-                if len(found) > _MOST_TEXTS:
-                    yield rows()
-                    found.clear()
-        if found:
-            yield rows()
+    def unpack(data: pa.Buffer) -> pa.Table:
+        part = pa.ipc.open_stream(data).read_all()
+        return part.set_column(0, "lang", part["lang"].cast(pa.string()))
+
+    def add(parts: pa.Table) -> pa.Table:
+        total = _added([unpack(part.as_buffer()) for part in parts["phrases"]])
+        kept = total.filter((pc.field("count") >= min_count) | (pc.field("phrase") == b""))
+        return kept.set_column(1, "phrase", kept["phrase"].cast(pa.string()))
 
-    counted = docs.mapInArrow(count, f"lang string, phrase string, count long, doc {id_type}")
-    return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"), F.min("doc").alias("doc"))
+    packed = docs.mapInArrow(count, "bucket int, phrases binary")
+    return packed.groupBy("bucket").applyInArrow(add, f"lang string, phrase string, count long, doc {id_type}")
 
 
 def _phrase(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -310,9 +371,8 @@ def find_collocations(
     )
     bitmaps: list[np.ndarray] = []
     for n in range(1, longest + 1):
-        bitmaps.append(_bitmap(_count_fingerprints(texts, n, bitmaps[-1] if bitmaps else None), min_count))
-    counted = _count_texts(texts, bitmaps).where((F.col("count") >= min_count) | (F.col("phrase") == ""))
-    known = stored(counted.withColumn("words", F.split("phrase", " ")), "frequent-phrases")
+        bitmaps.append(_frequent(texts, n, bitmaps[-1] if bitmaps else None, min_count))
+    known = stored(_count_texts(texts, bitmaps, min_count).withColumn("words", F.split("phrase", " ")), "frequent-phrases")
 
     candidates = known.where("size(words) > 1")
     cut = F.explode(F.expr("sequence(1, size(words) - 1)")).alias("k")
